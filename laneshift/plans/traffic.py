@@ -76,7 +76,7 @@ def network_avg_speed(
     return agg.select(
         "window_start",
         "window_end",
-        (F.col("_sum") / F.col("pass_cnt")).cast("long").alias("avg_speed"),
+        F.expr("_sum div pass_cnt").alias("avg_speed"),
         "pass_cnt",
     )
 
