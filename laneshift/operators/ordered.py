@@ -35,6 +35,7 @@ from laneshift.session import default_parallelism
 
 BUCKET = "_scan_bucket"
 SEGMENT = "_segment"
+HOT = "_hot"
 MAX_BUCKETS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
 # A key with more rows than this is split across several tasks.
@@ -102,9 +103,18 @@ class Segmented:
     keys: list[str]
     hot: DataFrame
     broadcast_ok: bool
+    has_hot: bool = True
 
-    def window(self, order_col: str) -> Window:
-        return Window.partitionBy(*self.keys, SEGMENT).orderBy(order_col)
+    def with_df(self, df: DataFrame) -> "Segmented":
+        return Segmented(df, self.keys, self.hot, self.broadcast_ok, self.has_hot)
+
+    def hot_rows(self) -> DataFrame:
+        """Rows of split keys only; carries never concern the others."""
+        return self.df.where(F.col(HOT))
+
+    def window(self, order: str | list[str]) -> Window:
+        cols = [order] if isinstance(order, str) else list(order)
+        return Window.partitionBy(*self.keys, SEGMENT).orderBy(*cols)
 
     def join_carry(self, carry: DataFrame) -> DataFrame:
         """Left-join a per-(key, segment) carry table onto the rows."""
@@ -140,7 +150,8 @@ def segment_hot_keys(
     n_hot, n_parts = int(sizes[0] or 0), int(sizes[1] or 0)
     broadcast_ok = n_parts <= MAX_BROADCAST_ROWS
     if n_hot == 0:
-        return Segmented(df.withColumn(SEGMENT, F.lit(0).cast("long")), keys, stats, True)
+        tagged = df.withColumn(SEGMENT, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
+        return Segmented(tagged, keys, stats, True, False)
     right = F.broadcast(stats) if broadcast_ok else stats
     width = F.ceil(F.col("_span") / F.col("_parts")).cast("long")
     tagged = (
@@ -151,9 +162,10 @@ def segment_hot_keys(
                 _range_index(F.col(order_col), F.col("_lo"), width)
             ),
         )
+        .withColumn(HOT, F.col("_lo").isNotNull())
         .drop("_lo", "_parts", "_span")
     )
-    return Segmented(tagged, keys, stats, broadcast_ok)
+    return Segmented(tagged, keys, stats, broadcast_ok, True)
 
 
 def running_count(seg: Segmented, order_col: str, out_col: str) -> DataFrame:
@@ -161,7 +173,9 @@ def running_count(seg: Segmented, order_col: str, out_col: str) -> DataFrame:
     local = F.count(F.lit(1)).over(
         seg.window(order_col).rowsBetween(Window.unboundedPreceding, 0)
     )
-    summary = seg.df.groupBy(*seg.keys, SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
+    if not seg.has_hot:
+        return seg.df.withColumn(out_col, local)
+    summary = seg.hot_rows().groupBy(*seg.keys, SEGMENT).agg(F.count(F.lit(1)).alias("_n"))
     carry = summary.select(
         *seg.keys,
         SEGMENT,
@@ -174,7 +188,7 @@ def running_count(seg: Segmented, order_col: str, out_col: str) -> DataFrame:
         .alias("_carry"),
     ).where(F.col("_carry").isNotNull())
     return (
-        Segmented(seg.df.withColumn("_local", local), seg.keys, seg.hot, seg.broadcast_ok)
+        seg.with_df(seg.df.withColumn("_local", local))
         .join_carry(carry)
         .withColumn(out_col, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0)))
         .drop("_local", "_carry")
@@ -182,19 +196,24 @@ def running_count(seg: Segmented, order_col: str, out_col: str) -> DataFrame:
 
 
 def previous_rows(
-    seg: Segmented, order_col: str, value: Column, k: int, out_col: str
+    seg: Segmented, order: str | list[str], value: Column, k: int, out_col: str
 ) -> DataFrame:
     """Array of ``value`` for the ``k`` rows of the same key ordered just
-    before each row, oldest first (shorter near the start of a key)."""
-    w = seg.window(order_col)
-    item = F.struct(F.col(order_col).alias("o"), value.alias("v"))
+    before each row, oldest first (shorter near the start of a key).
+    ``order`` must be unique within a key; its first column must be the
+    one the segments were cut on."""
+    cols = [order] if isinstance(order, str) else list(order)
+    w = seg.window(cols)
+    item = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(cols)], value.alias("v"))
     local = F.collect_list(item).over(w.rowsBetween(-k, -1))
+    if not seg.has_hot:
+        return seg.df.withColumn(out_col, F.transform(local, lambda s: s["v"]))
     # Last k rows of each segment, carried into the following segments.
     per_segment = (
-        seg.df.withColumn(
+        seg.hot_rows().withColumn(
             "_rn_desc",
             F.row_number().over(
-                Window.partitionBy(*seg.keys, SEGMENT).orderBy(F.col(order_col).desc())
+                Window.partitionBy(*seg.keys, SEGMENT).orderBy(*[F.col(c).desc() for c in cols])
             ),
         )
         .where(F.col("_rn_desc") <= k)
@@ -211,9 +230,7 @@ def previous_rows(
         ).alias("_carry"),
     )
     carry = carry.where(F.size("_carry") > 0)
-    joined = Segmented(
-        seg.df.withColumn("_local", local), seg.keys, seg.hot, seg.broadcast_ok
-    ).join_carry(carry)
+    joined = seg.with_df(seg.df.withColumn("_local", local)).join_carry(carry)
     empty = F.array().cast(joined.schema["_local"].dataType)
     merged = F.concat(F.coalesce(F.col("_carry"), empty), F.col("_local"))
     last_k = F.slice(merged, F.greatest(F.size(merged) - k + 1, F.lit(1)), k)
@@ -229,7 +246,9 @@ def prefix_max_by_key(
     of the same key ordered strictly before each row; null for the first."""
     w = seg.window(order_col).rowsBetween(Window.unboundedPreceding, -1)
     local = F.max(value).over(w)
-    summary = seg.df.groupBy(*seg.keys, SEGMENT).agg(F.max(value).alias("_seg_max"))
+    if not seg.has_hot:
+        return seg.df.withColumn(out_col, local)
+    summary = seg.hot_rows().groupBy(*seg.keys, SEGMENT).agg(F.max(value).alias("_seg_max"))
     carry = summary.select(
         *seg.keys,
         SEGMENT,
@@ -242,7 +261,7 @@ def prefix_max_by_key(
         .alias("_carry"),
     ).where(F.col("_carry").isNotNull())
     return (
-        Segmented(seg.df.withColumn("_local", local), seg.keys, seg.hot, seg.broadcast_ok)
+        seg.with_df(seg.df.withColumn("_local", local))
         .join_carry(carry)
         .withColumn(out_col, F.greatest(F.col("_local"), F.col("_carry")))
         .drop("_local", "_carry")
