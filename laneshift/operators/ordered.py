@@ -65,17 +65,18 @@ def add_scan_buckets(
 
 def prefix_max(
     df: DataFrame,
-    order_col: str,
+    order: str | list[str],
     value: str,
     out_col: str,
     inclusive: bool = False,
 ) -> DataFrame:
     """Largest ``value`` over rows ordered before each row (and the row
     itself when ``inclusive``), across the whole table; null when there is
-    none. ``df`` must carry :data:`BUCKET` from :func:`add_scan_buckets`
-    and ``order_col`` must be unique."""
+    none. ``df`` must carry :data:`BUCKET` from :func:`add_scan_buckets`,
+    cut on the first ``order`` column, and ``order`` must be unique."""
+    cols = [order] if isinstance(order, str) else list(order)
     end = 0 if inclusive else -1
-    in_bucket = Window.partitionBy(BUCKET).orderBy(order_col).rowsBetween(
+    in_bucket = Window.partitionBy(BUCKET).orderBy(*cols).rowsBetween(
         Window.unboundedPreceding, end
     )
     local = F.max(value).over(in_bucket)

@@ -24,11 +24,13 @@ def arrival_buckets(
     df: DataFrame, order_col: str = "seq", dedup: bool = False, n_buckets: int | None = None
 ) -> DataFrame:
     """Partition rows into contiguous arrival ranges; with ``dedup`` also
-    keep one row per ``order_col`` (redelivered copies share it), reusing
-    the same shuffle."""
+    keep one row per ``order_col`` (redelivered copies are identical rows
+    sharing it), reusing the same shuffle."""
     out = add_scan_buckets(df, order_col, n_buckets)
     if dedup:
-        out = out.dropDuplicates([BUCKET, order_col])
+        # Copies are identical rows; the hash partitioning on the bucket
+        # already clusters them, so this adds no exchange.
+        out = out.distinct()
     return out
 
 
@@ -37,14 +39,16 @@ def watermark_before(
     ts_col: str,
     delay_ms: int,
     out_col: str = "watermark",
-    order_col: str = "seq",
+    order: str | list[str] = "seq",
     dedup: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``ts_col`` of earlier-arrived rows minus
-    ``delay_ms`` (null for the first row). Rows with null ``ts_col`` must be
+    ``delay_ms`` (null for the first row). Arrival order is ``order`` (one
+    column or several, unique together). Rows with null ``ts_col`` must be
     removed beforehand: they carry no time and move nothing."""
+    cols = [order] if isinstance(order, str) else list(order)
     scanned = prefix_max(
-        arrival_buckets(df, order_col, dedup), order_col, ts_col, "_max_before"
+        arrival_buckets(df, cols[0], dedup), cols, ts_col, "_max_before"
     )
     return scanned.withColumn(out_col, F.col("_max_before") - F.lit(delay_ms)).drop(
         "_max_before", BUCKET

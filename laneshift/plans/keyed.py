@@ -9,10 +9,13 @@ everywhere) are split across tasks by :mod:`laneshift.operators.ordered`.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from laneshift.functions.numeric import exact
@@ -27,6 +30,10 @@ from laneshift.operators.ordered import (
 from laneshift.operators.watermarks import accepted_windows, watermark_before
 from laneshift.sources.tables import deliveries, read_table
 
+# Python functions of this module run on executors; ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TRAJECTORY_SEPARATOR = "--->"
 # Plate used by the filter job unless another is given.
 DEFAULT_PLATE = "京A07919"
@@ -196,11 +203,56 @@ def monitor_flow_sliding(
     )
 
 
-WindowFunction = Callable[[tuple, tuple[int, int], pd.DataFrame], pd.DataFrame]
+WindowFunction = Callable[[Column, Column, Column, Column], dict[str, Column]]
+
+
+def gate_window_summary(key: Column, start: Column, end: Column, rows: Column) -> dict[str, Column]:
+    """Default window function: deliveries and the largest speed (null
+    when every speed is null)."""
+    return {
+        "cnt": F.size(rows).cast("long"),
+        "max_speed": F.array_max(F.transform(rows, lambda r: r["speed"])),
+    }
+
+
+def _gate_windows(passes: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
+    rows = deliveries(
+        passes.select("seq", "monitor_id", "action_time", "speed").where(
+            F.col("monitor_id").isNotNull() & F.col("action_time").isNotNull()
+        )
+    )
+    return rows.withColumn(
+        "window_start", F.explode(window_starts(F.col("action_time"), size_ms, slide_ms))
+    ).withColumn("window_end", F.col("window_start") + F.lit(size_ms))
+
+
+def window_apply(
+    passes: DataFrame,
+    fn: WindowFunction = gate_window_summary,
+    size_ms: int = 10_000,
+    slide_ms: int = 5_000,
+) -> DataFrame:
+    """Run a window function over all rows of each gate's sliding window.
+
+    ``fn`` receives the key, the window bounds and the window's rows (an
+    array of structs ordered by arrival) as Columns and returns named
+    result Columns, so it runs inside the JVM. A window holds at most
+    ``size_ms`` of one gate's rows."""
+    win = _gate_windows(passes, size_ms, slide_ms)
+    grouped = win.groupBy("monitor_id", "window_start", "window_end").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "action_time", "speed"))).alias("_rows")
+    )
+    out = fn(F.col("monitor_id"), F.col("window_start"), F.col("window_end"), F.col("_rows"))
+    return grouped.select(
+        "monitor_id", "window_start", "window_end", *[expr.alias(n) for n, expr in out.items()]
+    )
+
+
+PandasWindowFunction = Callable[[tuple, tuple[int, int], pd.DataFrame], pd.DataFrame]
 
 
-def gate_window_summary(key: tuple, bounds: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
-    """Default window function: deliveries and the largest speed."""
+def pandas_gate_window_summary(key: tuple, bounds: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
+    """Pandas counterpart of :func:`gate_window_summary`."""
     speed = rows["speed"].max()
     return pd.DataFrame(
         {
@@ -213,30 +265,42 @@ def gate_window_summary(key: tuple, bounds: tuple[int, int], rows: pd.DataFrame)
     )
 
 
-def window_apply(
+def window_apply_pandas(
     passes: DataFrame,
-    fn: WindowFunction = gate_window_summary,
+    fn: PandasWindowFunction = pandas_gate_window_summary,
     schema: str = "monitor_id string, window_start bigint, window_end bigint, cnt bigint, max_speed double",
     size_ms: int = 10_000,
     slide_ms: int = 5_000,
 ) -> DataFrame:
-    """Run a user function over all rows of each gate's sliding window; it
-    sees the key, the window bounds and the rows as a pandas frame (Arrow
-    batches per group). A window holds at most ``size_ms`` of one gate."""
-    rows = deliveries(
-        passes.select("seq", "monitor_id", "action_time", "speed").where(
-            F.col("monitor_id").isNotNull() & F.col("action_time").isNotNull()
-        )
-    )
-    win = rows.withColumn(
-        "window_start", F.explode(window_starts(F.col("action_time"), size_ms, slide_ms))
-    ).withColumn("window_end", F.col("window_start") + F.lit(size_ms))
-
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        monitor, start, end = key
-        return fn((monitor,), (int(start), int(end)), pdf)
-
-    return win.groupBy("monitor_id", "window_start", "window_end").applyInPandas(run, schema)
+    """Arbitrary Python over each gate window. Rows are clustered by
+    window and sorted; each task streams its Arrow batches through
+    ``fn`` one window at a time, carrying a window that straddles two
+    batches into the next, so no window is sent through the JVM alone."""
+    keys = ["monitor_id", "window_start", "window_end"]
+    win = _gate_windows(passes, size_ms, slide_ms)
+    ordered = win.repartition(*keys).sortWithinPartitions(*keys, "seq")
+
+    def run(batches):
+        pending = None
+        for batch in batches:
+            frame = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
+            if frame.empty:
+                continue
+            last = tuple(frame.iloc[-1][keys])
+            tail = (
+                (frame["monitor_id"] == last[0])
+                & (frame["window_start"] == last[1])
+                & (frame["window_end"] == last[2])
+            )
+            pending = frame[tail]
+            done = frame[~tail]
+            for (m, a, b), group in done.groupby(keys, sort=False):
+                yield fn((m,), (int(a), int(b)), group)
+        if pending is not None and not pending.empty:
+            m, a, b = tuple(pending.iloc[0][keys])
+            yield fn((m,), (int(a), int(b)), pending)
+
+    return ordered.mapInPandas(run, schema)
 
 
 def filter_rows(passes: DataFrame, plate: str = DEFAULT_PLATE) -> DataFrame:

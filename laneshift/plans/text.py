@@ -8,7 +8,10 @@ are skipped by event-time jobs).
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
@@ -23,6 +26,10 @@ from laneshift.operators.watermarks import (
 )
 from laneshift.sources.tables import read_table
 
+# Python functions of this module run on executors; ship them by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Seed of the per-word fold ("result:" with a full-width colon).
 FOLD_SEED = "结果："
 MARKER_WORD = "spark"

@@ -32,15 +32,18 @@ def monitor_avg_speed(
     size_ms: int = 300_000,
     slide_ms: int = 60_000,
     delay_ms: int = 5_000,
+    order: str | list[str] = "seq",
 ) -> DataFrame:
     """Mean speed (exact, half up to 2 places) and pass count per gate over
     sliding event-time windows, keeping only rows that arrive before their
-    window fires under a ``delay_ms`` bounded-disorder watermark."""
-    rows = passes.select("seq", "action_time", "monitor_id", "speed").where(
+    window fires under a ``delay_ms`` bounded-disorder watermark. Arrival
+    order is ``order``; redelivered copies are dropped."""
+    cols = [order] if isinstance(order, str) else list(order)
+    rows = passes.select(*cols, "action_time", "monitor_id", "speed").where(
         F.col("action_time").isNotNull()
     )
     # Rows without a gate or speed still advance the watermark.
-    rows = watermark_before(rows, "action_time", delay_ms, dedup=True)
+    rows = watermark_before(rows, "action_time", delay_ms, order=cols, dedup=True)
     rows = rows.where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
     win = accepted_windows(rows, "action_time", size_ms, slide_ms)
     agg = win.groupBy("window_start", "window_end", "monitor_id").agg(

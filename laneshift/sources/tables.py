@@ -53,7 +53,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df
 
 
-def deliveries(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per delivery: at-least-once redelivery repeats whole rows
-    under the same arrival position, so rows equal in ``key`` are copies."""
-    return df.dropDuplicates([key])
+def deliveries(df: DataFrame) -> DataFrame:
+    """One row per delivery.
+
+    At-least-once redelivery repeats whole rows under the same arrival
+    position, so rows equal in ``seq`` are identical copies and a
+    whole-row distinct removes them. That plans as a hash aggregate with
+    map-side combining, where ``dropDuplicates(["seq"])`` would need a
+    sort-based ``first()`` per column."""
+    return df.distinct()
