@@ -22,6 +22,18 @@ def exact(value: Column) -> Column:
     return value.cast(EXACT_TYPE)
 
 
+def micro_units(value: Column) -> Column:
+    """A reading with up to :data:`EXACT_SCALE` decimals as an exact count
+    of its smallest units (a long). Sums of these stay on the fast
+    fixed-width aggregation path; large-precision decimals would not."""
+    return F.rint(value * F.lit(float(10**EXACT_SCALE))).cast("long")
+
+
+def units_to_double(units: Column) -> Column:
+    """A sum of :func:`micro_units` as the nearest double."""
+    return units.cast("double") / F.lit(float(10**EXACT_SCALE))
+
+
 def floor_div(a: Column, b: Column) -> Column:
     """Exact ``floor(a / b)`` for non-negative integral decimals, b > 0.
 
@@ -36,11 +48,12 @@ def floor_div(a: Column, b: Column) -> Column:
     return F.when((q + 1) * b <= a, q + 1).otherwise(q)
 
 
-def half_up_mean(exact_sum: Column, count: Column, places: int = 2) -> Column:
-    """``exact_sum / count`` rounded half away from zero to ``places``
-    decimals, returned as a double. ``exact_sum`` must add :func:`exact`
-    values; ``count`` must be positive."""
-    units = (exact_sum * F.lit(10**EXACT_SCALE)).cast(_INT)
+def half_up_mean(units_sum: Column, count: Column, places: int = 2) -> Column:
+    """``units_sum / count`` in readings, rounded half away from zero to
+    ``places`` decimals, returned as a double. ``units_sum`` adds
+    :func:`micro_units` values; ``count`` must be positive. The rounding is
+    exact integer arithmetic, done once per group."""
+    units = units_sum.cast(_INT)
     step = 10 ** (EXACT_SCALE - places)
     n = count.cast(_INT)
     magnitude = floor_div(F.abs(units) * 2 + n * step, n * (2 * step))

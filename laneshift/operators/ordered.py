@@ -47,11 +47,11 @@ def _range_index(value: Column, lo: Column, width: Column) -> Column:
     return ((offset - F.pmod(offset, width)) / width).cast("long")
 
 
-def add_scan_buckets(
+def scan_bucket(
     df: DataFrame, order_col: str, n_buckets: int | None = None
-) -> DataFrame:
-    """Add :data:`BUCKET`, contiguous ranges of ``order_col``, and
-    hash-partition by it. ``order_col`` must be non-null."""
+) -> tuple[Column, int]:
+    """The bucket expression cutting ``order_col`` into contiguous ranges,
+    and the number of buckets. ``order_col`` must be non-null."""
     spark = df.sparkSession
     nb = n_buckets or min(MAX_BUCKETS, 4 * default_parallelism(spark))
     nb = max(1, min(MAX_BUCKETS, nb))
@@ -59,7 +59,15 @@ def add_scan_buckets(
     if lo is None:
         lo, hi = 0, 0
     width = max(1, -(-(int(hi) - int(lo) + 1) // nb))
-    bucket = _range_index(F.col(order_col), F.lit(int(lo)), F.lit(width))
+    return _range_index(F.col(order_col), F.lit(int(lo)), F.lit(width)), nb
+
+
+def add_scan_buckets(
+    df: DataFrame, order_col: str, n_buckets: int | None = None
+) -> DataFrame:
+    """Add :data:`BUCKET`, contiguous ranges of ``order_col``, and
+    hash-partition by it. ``order_col`` must be non-null."""
+    bucket, nb = scan_bucket(df, order_col, n_buckets)
     return df.withColumn(BUCKET, bucket).repartition(nb, BUCKET)
 
 
@@ -69,11 +77,17 @@ def prefix_max(
     value: str,
     out_col: str,
     inclusive: bool = False,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Largest ``value`` over rows ordered before each row (and the row
     itself when ``inclusive``), across the whole table; null when there is
     none. ``df`` must carry :data:`BUCKET` from :func:`add_scan_buckets`,
-    cut on the first ``order`` column, and ``order`` must be unique."""
+    cut on the first ``order`` column, and ``order`` must be unique.
+
+    ``summary_source`` may give the same rows (copies allowed) tagged with
+    :data:`BUCKET` but not yet repartitioned: the per-bucket maxima are
+    then partially aggregated before their shuffle, which moves a few rows
+    per task instead of every row."""
     cols = [order] if isinstance(order, str) else list(order)
     end = 0 if inclusive else -1
     in_bucket = Window.partitionBy(BUCKET).orderBy(*cols).rowsBetween(
@@ -81,7 +95,8 @@ def prefix_max(
     )
     local = F.max(value).over(in_bucket)
     # One row per bucket; the carry-in is the maximum of all earlier buckets.
-    summary = df.groupBy(BUCKET).agg(F.max(value).alias("_bucket_max"))
+    source = df if summary_source is None else summary_source
+    summary = source.groupBy(BUCKET).agg(F.max(value).alias("_bucket_max"))
     carry = summary.select(
         BUCKET,
         F.max("_bucket_max")

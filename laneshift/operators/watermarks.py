@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneshift.functions.time import window_start, window_starts
-from laneshift.operators.ordered import BUCKET, add_scan_buckets, prefix_max
+from laneshift.operators.ordered import BUCKET, prefix_max, scan_bucket
 
 
 def arrival_buckets(
@@ -26,7 +26,8 @@ def arrival_buckets(
     """Partition rows into contiguous arrival ranges; with ``dedup`` also
     keep one row per ``order_col`` (redelivered copies are identical rows
     sharing it), reusing the same shuffle."""
-    out = add_scan_buckets(df, order_col, n_buckets)
+    bucket, nb = scan_bucket(df, order_col, n_buckets)
+    out = df.withColumn(BUCKET, bucket).repartition(nb, BUCKET)
     if dedup:
         # Copies are identical rows; the hash partitioning on the bucket
         # already clusters them, so this adds no exchange.
@@ -47,9 +48,13 @@ def watermark_before(
     column or several, unique together). Rows with null ``ts_col`` must be
     removed beforehand: they carry no time and move nothing."""
     cols = [order] if isinstance(order, str) else list(order)
-    scanned = prefix_max(
-        arrival_buckets(df, cols[0], dedup), cols, ts_col, "_max_before"
-    )
+    bucket, nb = scan_bucket(df, cols[0])
+    tagged = df.withColumn(BUCKET, bucket)
+    clustered = tagged.repartition(nb, BUCKET)
+    if dedup:
+        # Copies are identical rows already clustered by bucket: no exchange.
+        clustered = clustered.distinct()
+    scanned = prefix_max(clustered, cols, ts_col, "_max_before", summary_source=tagged)
     return scanned.withColumn(out_col, F.col("_max_before") - F.lit(delay_ms)).drop(
         "_max_before", BUCKET
     )

@@ -84,24 +84,28 @@ def _classified(lines: DataFrame, size_ms: int, lateness_ms: int) -> DataFrame:
 def allowed_lateness(lines: DataFrame, size_ms: int = 5_000, lateness_ms: int = 3_000) -> DataFrame:
     """Firings of per-source tumbling windows kept ``lateness_ms`` past
     their end: firing 0 with the on-time count (when there is one), then one
-    firing per accepted late row with the running count."""
-    rows = _classified(lines, size_ms, lateness_ms)
-    key = ["source_id", "window_start"]
-    on_time = (
-        rows.where(F.col("_class") == "on_time")
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("_n0"))
-    )
-    late = rows.where(F.col("_class") == "late").withColumn(
-        "firing", F.row_number().over(Window.partitionBy(*key).orderBy("seq"))
+    firing per accepted late row with the running count.
+
+    On-time rows of a window always arrive before its late rows (the
+    watermark only grows), so one window pass per (source, window) numbers
+    the late rows and counts the on-time ones."""
+    rows = _classified(lines, size_ms, lateness_ms).where(F.col("_class") != "too_late")
+    window = Window.partitionBy("source_id", "window_start")
+    on_time = (F.col("_class") == "on_time").cast("long")
+    late = (F.col("_class") == "late").cast("long")
+    numbered = (
+        rows.withColumn("_n0", F.sum(on_time).over(window))
+        .withColumn("_k", F.sum(late).over(window.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_first_on_time", F.min(F.when(on_time == 1, F.col("seq"))).over(window))
     )
-    late_firings = late.join(on_time, key, "left").select(
-        *key,
-        F.col("firing").cast("int"),
-        (F.coalesce(F.col("_n0"), F.lit(0)) + F.col("firing")).alias("cnt"),
+    fired = numbered.where((late == 1) | (F.col("seq") == F.col("_first_on_time")))
+    is_late = F.col("_class") == "late"
+    return fired.select(
+        "source_id",
+        "window_start",
+        F.when(is_late, F.col("_k")).otherwise(F.lit(0)).cast("int").alias("firing"),
+        F.when(is_late, F.col("_n0") + F.col("_k")).otherwise(F.col("_n0")).alias("cnt"),
     )
-    first_firings = on_time.select(*key, F.lit(0).alias("firing"), F.col("_n0").alias("cnt"))
-    return first_firings.unionByName(late_firings)
 
 
 def late_side_output(lines: DataFrame, size_ms: int = 5_000, lateness_ms: int = 3_000) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laneshift.functions.numeric import exact, half_up_mean
+from laneshift.functions.numeric import half_up_mean, micro_units
 from laneshift.operators import lookups, patterns
 from laneshift.operators.ordered import (
     prefix_max_by_key,
@@ -47,7 +47,7 @@ def monitor_avg_speed(
     rows = rows.where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
     win = accepted_windows(rows, "action_time", size_ms, slide_ms)
     agg = win.groupBy("window_start", "window_end", "monitor_id").agg(
-        F.sum(exact(F.col("speed"))).alias("_sum"), F.count(F.lit(1)).alias("car_cnt")
+        F.sum(micro_units(F.col("speed"))).alias("_sum"), F.count(F.lit(1)).alias("car_cnt")
     )
     return agg.select(
         "window_start",

@@ -65,27 +65,34 @@ def decode_traffic(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     and non-empty other fields; anything else is a reject with null typed
     columns. ``raw`` keeps the decoded text; ``keep`` names record columns
     carried through unchanged."""
-    raw = utf8(F.col("msg_value"))
-    parts = F.split(raw, ",", -1)
-    fields = {name: strip(F.get(parts, i)) for i, name in enumerate(TRAFFIC_FIELDS)}
+    # Split and trim once into an array column; status and typed columns
+    # then read the array instead of re-deriving every field.
+    staged = records.select(
+        *keep,
+        "kafka_partition",
+        "kafka_offset",
+        utf8(F.col("msg_value")).alias("raw"),
+    ).withColumn("_f", F.transform(F.split(F.col("raw"), ",", -1), strip))
+    fields = {name: F.col("_f")[i] for i, name in enumerate(TRAFFIC_FIELDS)}
     good = (
-        raw.isNotNull()
-        & (F.size(parts) == len(TRAFFIC_FIELDS))
+        F.col("raw").isNotNull()
+        & (F.size("_f") == len(TRAFFIC_FIELDS))
         & fields["action_time"].rlike(WHOLE_NUMBER)
         & fields["speed"].rlike(FINITE_DECIMAL)
     )
     for name in ("monitor_id", "camera_id", "car_no", "road_id", "area_id"):
         good = good & (F.length(fields[name]) > 0)
-    good = F.coalesce(good, F.lit(False))
+    checked = staged.withColumn("_good", F.coalesce(good, F.lit(False)))
 
     def typed(name: str, kind: str | None = None) -> Column:
-        value = fields[name] if kind is None else fields[name].cast(kind)
-        return F.when(good, value).alias(name)
+        value = F.get(F.col("_f"), TRAFFIC_FIELDS.index(name))
+        value = value if kind is None else value.cast(kind)
+        return F.when(F.col("_good"), value).alias(name)
 
-    return records.select(
+    return checked.select(
         "kafka_partition",
         "kafka_offset",
-        F.when(good, F.lit(GOOD)).otherwise(F.lit(REJECT)).alias("status"),
+        F.when(F.col("_good"), F.lit(GOOD)).otherwise(F.lit(REJECT)).alias("status"),
         typed("action_time", "bigint"),
         typed("monitor_id"),
         typed("camera_id"),
@@ -93,7 +100,7 @@ def decode_traffic(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         typed("speed", "double"),
         typed("road_id"),
         typed("area_id"),
-        raw.alias("raw"),
+        "raw",
         *keep,
     )
 
