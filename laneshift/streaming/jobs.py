@@ -14,6 +14,9 @@ they agree.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +28,9 @@ from laneshift.sinks import tables, topic
 from laneshift.sources import queue
 from laneshift.sources.tables import SCHEMAS
 
+# Stateful stream functions run on executors; ship them by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
@@ -212,3 +218,71 @@ def refreshed_lookup_stream(
         .trigger(processingTime=every)
         .start()
     )
+
+
+CLONED_PLATE_OUTPUT = (
+    "seq long, car_no string, first_monitor string, first_monitor_time long, "
+    "second_monitor string, second_monitor_time long, msg string, action_time long"
+)
+CLONED_PLATE_STATE = "best_time long, best_seq long, best_monitor string, last_seq long"
+
+
+def _cloned_plate_step(gap_ms: int, msg: str):
+    import pandas as pd
+
+    def step(key, batches, state):
+        rows = pd.concat(list(batches), ignore_index=True).sort_values("seq")
+        if state.exists:
+            best_t, best_seq, best_m, last_seq = state.get
+        else:
+            best_t = best_seq = best_m = last_seq = None
+        out = []
+        for r in rows.itertuples(index=False):
+            seq, t, m = int(r.seq), int(r.action_time), r.monitor_id
+            if last_seq is not None and seq <= last_seq:
+                continue  # a redelivered copy of a row already processed
+            last_seq = seq
+            if best_t is not None and abs(t - best_t) < gap_ms:
+                current_first = t <= best_t
+                first = (m, t) if current_first else (best_m, best_t)
+                second = (best_m, best_t) if current_first else (m, t)
+                out.append((seq, key[0], first[0], first[1], second[0], second[1], msg, t))
+            if best_t is None or (t, -seq) > (best_t, -best_seq):
+                best_t, best_seq, best_m = t, seq, m
+        state.update((best_t, best_seq, best_m, last_seq))
+        yield pd.DataFrame(
+            out,
+            columns=["seq", "car_no", "first_monitor", "first_monitor_time", "second_monitor",
+                     "second_monitor_time", "msg", "action_time"],
+        )
+
+    return step
+
+
+def cloned_plate_stream(
+    passes: DataFrame, out_path: str, checkpoint: str, gap_ms: int = 10_000
+) -> StreamingQuery:
+    """Cloned-plate warnings from a pass stream arriving in ``seq`` order.
+    Per plate the state keeps only the pass with the greatest event time
+    and the last arrival position, so it stays constant in size and also
+    drops redelivered copies; warnings are appended to a Parquet table."""
+    from laneshift.plans.traffic import CLONED_PLATE_MSG
+
+    rows = passes.where(F.col("car_no").isNotNull() & F.col("action_time").isNotNull()).select(
+        "seq", "car_no", "monitor_id", "action_time"
+    )
+    warnings = rows.groupBy("car_no").applyInPandasWithState(
+        _cloned_plate_step(gap_ms, CLONED_PLATE_MSG),
+        CLONED_PLATE_OUTPUT,
+        CLONED_PLATE_STATE,
+        "append",
+        "NoTimeout",
+    )
+    return (
+        warnings.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

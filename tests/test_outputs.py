@@ -158,3 +158,26 @@ def test_feed_ingest_stream_quarantines_rejects(spark, small_dir):
     want = feed.traffic_feed_ingest_job(spark, small_dir)
     assert spark.read.parquet(good).count() == want.where("status = 'good'").count()
     assert spark.read.parquet(bad).count() == want.where("status = 'reject'").count()
+
+
+def test_cloned_plate_stream_matches_batch(spark, small_dir):
+    """Passes arriving over four micro-batches, with a batch replayed on
+    restart, give the same warnings as the batch job."""
+    from laneshift.plans import traffic
+
+    base = work_dir(spark, "cloned-stream")
+    source, out, checkpoint = f"{base}/in", f"{base}/out", f"{base}/_ck"
+    passes = read_table(spark, small_dir, "passes")
+    lo, hi = passes.agg(F.min("seq"), F.max("seq")).first()
+    width = (hi - lo) // 4 + 1
+    chunked = passes.withColumn("_chunk", ((F.col("seq") - lo) / width).cast("int"))
+    from laneshift.sources.tables import SCHEMAS
+
+    for round_ in (range(0, 2), range(2, 4)):
+        for c in round_:
+            chunked.where(F.col("_chunk") == c).drop("_chunk").coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(SCHEMAS["passes"]).option("maxFilesPerTrigger", 1).parquet(source)
+        streams.run_to_end(streams.cloned_plate_stream(stream, out, checkpoint))
+    got = spark.read.parquet(out)
+    want = traffic.cloned_plate(passes).toPandas()
+    assert_same_rows(got.select(*want.columns), want)
