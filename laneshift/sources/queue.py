@@ -14,14 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laneshift.sources.delimited import GOOD, REJECT, TRAFFIC_LINE, parse_delimited, split_by_status, strip
+
 TRAFFIC_TOPIC = "traffic_pass"
 EXPORT_TOPIC = "car_flow_export"
-GOOD = "good"
-REJECT = "reject"
 
-TRAFFIC_FIELDS = ["action_time", "monitor_id", "camera_id", "car_no", "speed", "road_id", "area_id"]
-WHOLE_NUMBER = r"^[+-]?[0-9]{1,18}$"
-FINITE_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
@@ -53,55 +50,19 @@ def utf8(value: Column) -> Column:
     return value.cast("string")
 
 
-def strip(text: Column) -> Column:
-    """Remove leading and trailing white space (including CR and tabs)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
 def decode_traffic(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed passes from ``action_time,monitor_id,camera_id,car_no,speed,
-    road_id,area_id`` values. A record is good with exactly seven fields
-    whose trimmed values give a whole-number time, a finite decimal speed
-    and non-empty other fields; anything else is a reject with null typed
-    columns. ``raw`` keeps the decoded text; ``keep`` names record columns
-    carried through unchanged."""
-    # Split and trim once into an array column; status and typed columns
-    # then read the array instead of re-deriving every field.
-    staged = records.select(
-        *keep,
-        "kafka_partition",
-        "kafka_offset",
-        utf8(F.col("msg_value")).alias("raw"),
-    ).withColumn("_f", F.transform(F.split(F.col("raw"), ",", -1), strip))
-    fields = {name: F.col("_f")[i] for i, name in enumerate(TRAFFIC_FIELDS)}
-    good = (
-        F.col("raw").isNotNull()
-        & (F.size("_f") == len(TRAFFIC_FIELDS))
-        & fields["action_time"].rlike(WHOLE_NUMBER)
-        & fields["speed"].rlike(FINITE_DECIMAL)
+    road_id,area_id`` values (see :func:`parse_delimited`): exactly seven
+    fields whose trimmed values give a whole-number time, a finite decimal
+    speed and non-empty other fields; anything else is a reject with null
+    typed columns. ``raw`` keeps the decoded text; ``keep`` names record
+    columns carried through unchanged."""
+    parsed = parse_delimited(
+        records, utf8(F.col("msg_value")), TRAFFIC_LINE, ",",
+        keep=("kafka_partition", "kafka_offset", *keep),
     )
-    for name in ("monitor_id", "camera_id", "car_no", "road_id", "area_id"):
-        good = good & (F.length(fields[name]) > 0)
-    checked = staged.withColumn("_good", F.coalesce(good, F.lit(False)))
-
-    def typed(name: str, kind: str | None = None) -> Column:
-        value = F.get(F.col("_f"), TRAFFIC_FIELDS.index(name))
-        value = value if kind is None else value.cast(kind)
-        return F.when(F.col("_good"), value).alias(name)
-
-    return checked.select(
-        "kafka_partition",
-        "kafka_offset",
-        F.when(F.col("_good"), F.lit(GOOD)).otherwise(F.lit(REJECT)).alias("status"),
-        typed("action_time", "bigint"),
-        typed("monitor_id"),
-        typed("camera_id"),
-        typed("car_no"),
-        typed("speed", "double"),
-        typed("road_id"),
-        typed("area_id"),
-        "raw",
-        *keep,
+    return parsed.select(
+        "kafka_partition", "kafka_offset", "status", *[name for name, _ in TRAFFIC_LINE], "raw", *keep
     )
 
 
@@ -127,6 +88,7 @@ def key_value_text(key: Column, value: Column, separator: str = " : ") -> tuple[
     )
 
 
-def split_by_status(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(good rows, rejects) of a decoded frame, for separate sinks."""
-    return decoded.where(F.col("status") == GOOD), decoded.where(F.col("status") == REJECT)
+__all__ = [
+    "EXPORT_TOPIC", "GOOD", "REJECT", "TRAFFIC_TOPIC", "clean_export_line", "decode_traffic",
+    "from_kafka", "key_value_text", "read_kafka", "split_by_status", "strip", "utf8",
+]
