@@ -94,9 +94,10 @@ def speeding_vehicles(passes: DataFrame, monitors: DataFrame, factor: float = 1.
         .select("monitor_id", "limit_speed")
         .dropDuplicates(["monitor_id"])
     )
-    fast = lookups.join_dimension(
-        passes.where(F.col("speed").isNotNull()), limits, ["monitor_id"], "inner"
-    ).where(F.col("speed") > F.col("limit_speed").cast("double") * F.lit(factor))
+    rows = passes.select(
+        "seq", "car_no", "area_id", "road_id", "monitor_id", "speed", "action_time"
+    ).where(F.col("speed").isNotNull())
+    fast = lookups.join_dimension(rows, limits, ["monitor_id"], "inner").where(F.col("speed") > F.col("limit_speed").cast("double") * F.lit(factor))
     return deliveries(fast).select(
         "seq", "car_no", "area_id", "road_id", "monitor_id", "speed", "limit_speed",
         "action_time",
@@ -107,7 +108,8 @@ def limit_enrichment(passes: DataFrame, monitors: DataFrame, default_limit: int
     """Every delivery with its gate limit; unknown gates and null limits get
     ``default_limit`` and a limit of 0 is kept."""
     limits = monitors.select("monitor_id", "limit_speed").dropDuplicates(["monitor_id"])
-    rows = lookups.join_dimension(deliveries(passes), limits, ["monitor_id"], "left")
+    rows = deliveries(passes.select("seq", "car_no", "monitor_id", "speed", "action_time"))
+    rows = lookups.join_dimension(rows, limits, ["monitor_id"], "left")
     return rows.select(
         "seq", "car_no", "monitor_id", "speed",
         F.coalesce(F.col("limit_speed"), F.lit(default_limit)).alias("limit_speed"),
@@ -125,7 +127,9 @@ def top_speeds(
 ) -> DataFrame:
     """Per gate and sliding window, the passes holding the ``n`` highest
     distinct speeds; of equal speeds the first to arrive is reported."""
-    rows = passes.where(F.col("action_time").isNotNull())
+    rows = passes.select("seq", "action_time", "monitor_id", "speed", "car_no").where(
+        F.col("action_time").isNotNull()
+    )
     rows = watermark_before(rows, "action_time", delay_ms, dedup=True)
     rows = rows.where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
     win = accepted_windows(rows, "action_time", size_ms, slide_ms, lateness_ms)
@@ -197,7 +201,7 @@ def dangerous_driver(
     """Every run of ``min_len`` or more consecutive qualifying passes of one
     car (speed above ``factor`` times the gate limit) spanning under
     ``within_ms`` of event time."""
-    rows = passes.where(
+    rows = passes.select("seq", "car_no", "monitor_id", "speed", "action_time").where(
         F.col("car_no").isNotNull() & F.col("speed").isNotNull() & F.col("action_time").isNotNull()
     )
     limits = monitors.select("monitor_id", "limit_speed").dropDuplicates(["monitor_id"])
