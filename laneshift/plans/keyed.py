@@ -203,16 +203,14 @@ def monitor_flow_sliding(
     )
 
 
+WindowAggregates = Callable[[], dict[str, Column]]
 WindowFunction = Callable[[Column, Column, Column, Column], dict[str, Column]]
 
 
-def gate_window_summary(key: Column, start: Column, end: Column, rows: Column) -> dict[str, Column]:
+def gate_window_aggregates() -> dict[str, Column]:
     """Default window function: deliveries and the largest speed (null
     when every speed is null)."""
-    return {
-        "cnt": F.size(rows).cast("long"),
-        "max_speed": F.array_max(F.transform(rows, lambda r: r["speed"])),
-    }
+    return {"cnt": F.count(F.lit(1)), "max_speed": F.max("speed")}
 
 
 def _gate_windows(passes: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
@@ -228,16 +226,41 @@ def _gate_windows(passes: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
 
 def window_apply(
     passes: DataFrame,
-    fn: WindowFunction = gate_window_summary,
+    fn: WindowAggregates = gate_window_aggregates,
     size_ms: int = 10_000,
     slide_ms: int = 5_000,
 ) -> DataFrame:
-    """Run a window function over all rows of each gate's sliding window.
+    """Run a window function over all rows of each gate's sliding window,
+    with the key and bounds as output columns. ``fn`` returns named
+    aggregate expressions over the window's rows; being mergeable, they
+    are partially aggregated before the shuffle, so a busy gate's window
+    is never gathered in one place."""
+    win = _gate_windows(passes, size_ms, slide_ms)
+    aggs = fn()
+    return win.groupBy("monitor_id", "window_start", "window_end").agg(
+        *[expr.alias(name) for name, expr in aggs.items()]
+    )
+
 
-    ``fn`` receives the key, the window bounds and the window's rows (an
-    array of structs ordered by arrival) as Columns and returns named
-    result Columns, so it runs inside the JVM. A window holds at most
-    ``size_ms`` of one gate's rows."""
+def gate_window_summary(key: Column, start: Column, end: Column, rows: Column) -> dict[str, Column]:
+    """Row-level counterpart of :func:`gate_window_aggregates`."""
+    return {
+        "cnt": F.size(rows).cast("long"),
+        "max_speed": F.array_max(F.transform(rows, lambda r: r["speed"])),
+    }
+
+
+def window_apply_rows(
+    passes: DataFrame,
+    fn: WindowFunction = gate_window_summary,
+    size_ms: int = 10_000,
+    slide_ms: int = 5_000,
+) -> DataFrame:
+    """For window functions that need every row at once (not mergeable):
+    ``fn`` receives the key, the bounds and the window's rows (an array of
+    structs in arrival order) as Columns and returns named result Columns,
+    evaluated inside the JVM. A window's rows are held together, so this
+    suits windows of bounded size."""
     win = _gate_windows(passes, size_ms, slide_ms)
     grouped = win.groupBy("monitor_id", "window_start", "window_end").agg(
         F.array_sort(F.collect_list(F.struct("seq", "action_time", "speed"))).alias("_rows")
@@ -248,21 +271,19 @@ def window_apply(
     )
 
 
-PandasWindowFunction = Callable[[tuple, tuple[int, int], pd.DataFrame], pd.DataFrame]
+PandasWindowFunction = Callable[[pd.DataFrame], pd.DataFrame]
+GATE_WINDOW_KEYS = ["monitor_id", "window_start", "window_end"]
 
 
-def pandas_gate_window_summary(key: tuple, bounds: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
-    """Pandas counterpart of :func:`gate_window_summary`."""
-    speed = rows["speed"].max()
-    return pd.DataFrame(
-        {
-            "monitor_id": [key[0]],
-            "window_start": [bounds[0]],
-            "window_end": [bounds[1]],
-            "cnt": [len(rows)],
-            "max_speed": [None if pd.isna(speed) else float(speed)],
-        }
+def pandas_gate_window_summary(windows: pd.DataFrame) -> pd.DataFrame:
+    """Pandas counterpart of :func:`gate_window_aggregates`, vectorised over
+    many complete windows at once."""
+    out = (
+        windows.groupby(GATE_WINDOW_KEYS, sort=False, dropna=False)
+        .agg(cnt=("seq", "size"), max_speed=("speed", "max"))
+        .reset_index()
     )
+    return out.astype({"cnt": "int64", "max_speed": "float64"})
 
 
 def window_apply_pandas(
@@ -272,11 +293,12 @@ def window_apply_pandas(
     size_ms: int = 10_000,
     slide_ms: int = 5_000,
 ) -> DataFrame:
-    """Arbitrary Python over each gate window. Rows are clustered by
-    window and sorted; each task streams its Arrow batches through
-    ``fn`` one window at a time, carrying a window that straddles two
-    batches into the next, so no window is sent through the JVM alone."""
-    keys = ["monitor_id", "window_start", "window_end"]
+    """Arbitrary pandas code over gate windows. Rows are clustered by
+    window and sorted; each task streams its Arrow batches and hands
+    ``fn`` frames holding only complete windows (a window straddling two
+    batches is carried into the next), so ``fn`` can work vectorised on
+    many windows per call."""
+    keys = GATE_WINDOW_KEYS
     win = _gate_windows(passes, size_ms, slide_ms)
     ordered = win.repartition(*keys).sortWithinPartitions(*keys, "seq")
 
@@ -286,19 +308,18 @@ def window_apply_pandas(
             frame = batch if pending is None else pd.concat([pending, batch], ignore_index=True)
             if frame.empty:
                 continue
-            last = tuple(frame.iloc[-1][keys])
+            last = frame.iloc[-1]
             tail = (
-                (frame["monitor_id"] == last[0])
-                & (frame["window_start"] == last[1])
-                & (frame["window_end"] == last[2])
+                (frame["monitor_id"] == last["monitor_id"])
+                & (frame["window_start"] == last["window_start"])
+                & (frame["window_end"] == last["window_end"])
             )
             pending = frame[tail]
             done = frame[~tail]
-            for (m, a, b), group in done.groupby(keys, sort=False):
-                yield fn((m,), (int(a), int(b)), group)
+            if not done.empty:
+                yield fn(done)
         if pending is not None and not pending.empty:
-            m, a, b = tuple(pending.iloc[0][keys])
-            yield fn((m,), (int(a), int(b)), pending)
+            yield fn(pending)
 
     return ordered.mapInPandas(run, schema)
 

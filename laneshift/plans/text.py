@@ -242,7 +242,7 @@ def map_rows(lines: DataFrame, suffix: str = MAP_SUFFIX) -> DataFrame:
     return lines.select("seq", F.concat(F.col("line"), F.lit(suffix)).alias("out"))
 
 
-@udtf(returnType="pos: int, word: string, one: int")
+@udtf(returnType="pos: int, word: string, one: int", useArrow=True)
 class SplitWords:
     """Table function yielding ``(position, word, 1)`` per single-space
     token of a line, empty tokens skipped."""

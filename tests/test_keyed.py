@@ -70,3 +70,10 @@ def test_trajectory_expiry(spark):
     )
     got = sorted(tuple(r) for r in keyed.trajectory_ttl(df).collect())
     assert got == [(1, "car", "m1"), (2, "car", "m1--->m2"), (3, "car", "m2--->m3")]
+
+
+def test_window_function_forms_agree(spark, small_dir):
+    passes = read_table(spark, small_dir, "passes")
+    want = duckdb_frame(small_dir, reference_sql("window_apply"))
+    assert_same_rows(keyed.window_apply_rows(passes), want)
+    assert_same_rows(keyed.window_apply_pandas(passes), want)
