@@ -96,10 +96,12 @@ def gate_limits_asof(facts: DataFrame, monitor_updates: DataFrame, time_col: str
 
 def asof_lookup(passes: DataFrame, monitor_updates: DataFrame) -> DataFrame:
     """Each delivery's gate limit as the change log stood on arrival."""
-    rows = deliveries(passes.select("seq", "monitor_id", "ingest_ts")).withColumn(
+    # Copies look up the same limit, so they are removed after the lookup;
+    # the lookup's time span then comes from a plain scan.
+    rows = passes.select("seq", "monitor_id", "ingest_ts").withColumn(
         "_t", F.unix_millis("ingest_ts")
     )
-    out = gate_limits_asof(rows, monitor_updates, "_t")
+    out = deliveries(gate_limits_asof(rows, monitor_updates, "_t"))
     return out.select(
         "seq", "monitor_id",
         F.when(F.col("limit_speed").isNotNull(), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND)).alias("status"),
@@ -109,11 +111,11 @@ def asof_lookup(passes: DataFrame, monitor_updates: DataFrame) -> DataFrame:
 
 def speeding_asof_limits(passes: DataFrame, monitor_updates: DataFrame, factor: float = 1.1) -> DataFrame:
     """Speeding judged against the gate limit in force on arrival."""
-    rows = deliveries(
-        passes.select("seq", "car_no", "monitor_id", "speed", "action_time", "ingest_ts")
+    rows = passes.select(
+        "seq", "car_no", "monitor_id", "speed", "action_time", "ingest_ts"
     ).withColumn("_t", F.unix_millis("ingest_ts"))
     out = gate_limits_asof(rows, monitor_updates, "_t")
-    fast = out.where(
+    fast = deliveries(out.drop("ingest_ts", "_t")).where(
         (F.col("limit_speed") > 0)
         & (F.col("speed") > F.col("limit_speed").cast("double") * F.lit(factor))
     )
@@ -133,10 +135,10 @@ def owners_asof(facts: DataFrame, owners: DataFrame, time_col: str) -> DataFrame
 def watchlist_trace_owner(passes: DataFrame, watchlist: DataFrame, owners: DataFrame) -> DataFrame:
     """Watchlisted deliveries with the owner registered at pass time."""
     plates = watchlist.select("car_no").where(F.col("car_no").isNotNull()).distinct()
-    listed = deliveries(
-        lookups.semi_join(passes.select("seq", "car_no", "monitor_id", "action_time"), plates, ["car_no"])
+    listed = lookups.semi_join(
+        passes.select("seq", "car_no", "monitor_id", "action_time"), plates, ["car_no"]
     )
-    out = owners_asof(listed, owners, "action_time")
+    out = deliveries(owners_asof(listed, owners, "action_time"))
     return out.select("seq", "car_no", "monitor_id", "action_time", "owner_name")
 
 
@@ -144,10 +146,8 @@ def co_map_lookup(passes: DataFrame, owners: DataFrame) -> DataFrame:
     """Passes and ownership changes merged in time order (changes first at
     equal times): a change acknowledges itself, a pass reports its plate's
     current owner or a miss."""
-    p = deliveries(passes.select("seq", "car_no", "action_time")).where(
-        F.col("action_time").isNotNull()
-    )
-    looked = owners_asof(p, owners, "action_time")
+    p = passes.select("seq", "car_no", "action_time").where(F.col("action_time").isNotNull())
+    looked = deliveries(owners_asof(p, owners, "action_time"))
     pass_rows = looked.select(
         F.lit("pass").alias("side"), "seq", "car_no",
         F.coalesce(F.col("owner_name"), F.lit(NOT_FOUND)).alias("text"),
