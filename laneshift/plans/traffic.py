@@ -249,6 +249,37 @@ def speeding_by_area(
     )
 
 
+def gate_hourly_report(
+    passes: DataFrame, monitors: DataFrame, hour_ms: int = 3_600_000, factor: float = 1.1
+) -> DataFrame:
+    """Per gate and hour of event time: deliveries, distinct plates, exact
+    mean speed (half up to 2 places, over non-null speeds) and the number
+    of deliveries faster than ``factor`` times the gate's positive limit.
+    One pass over the deliveries, aggregated partially before the shuffle;
+    the gate table is joined by size-checked broadcast."""
+    rows = deliveries(
+        passes.select("seq", "monitor_id", "car_no", "speed", "action_time").where(
+            F.col("monitor_id").isNotNull() & F.col("action_time").isNotNull()
+        )
+    )
+    limits = monitors.where(F.col("limit_speed") > 0).select("monitor_id", "limit_speed")
+    rows = lookups.join_dimension(rows, limits.dropDuplicates(["monitor_id"]), ["monitor_id"], "left")
+    hour = (F.col("action_time") - F.pmod("action_time", F.lit(hour_ms))).alias("hour_start")
+    fast = F.col("speed") > F.col("limit_speed").cast("double") * F.lit(factor)
+    agg = rows.groupBy("monitor_id", hour).agg(
+        F.count(F.lit(1)).alias("pass_cnt"),
+        F.countDistinct("car_no").alias("plate_cnt"),
+        F.sum(micro_units(F.col("speed"))).alias("_sum"),
+        F.count("speed").alias("_n"),
+        F.count(F.when(fast, F.lit(1))).alias("speeding_cnt"),
+    )
+    return agg.select(
+        "monitor_id", "hour_start", "pass_cnt", "plate_cnt",
+        F.when(F.col("_n") > 0, half_up_mean(F.col("_sum"), F.col("_n"))).alias("avg_speed"),
+        "speeding_cnt",
+    )
+
+
 # Jobs over stored tables -------------------------------------------------
 
 
@@ -290,3 +321,7 @@ def speeding_by_area_job(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "monitors"),
         read_table(spark, folder, "areas"),
     )
+
+
+def gate_hourly_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return gate_hourly_report(read_table(spark, folder, "passes"), read_table(spark, folder, "monitors"))

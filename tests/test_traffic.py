@@ -17,11 +17,14 @@ CASES = {
     "watchlist_trace": traffic.watchlist_trace_job,
     "dangerous_driver": traffic.dangerous_driver_job,
     "speeding_by_area": traffic.speeding_by_area_job,
+    "gate_hourly_report": traffic.gate_hourly_report_job,
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, small_dir, name):
-    got = CASES[name](spark, small_dir)
-    want = duckdb_frame(small_dir, reference_sql(name))
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_matches_reference_sql(spark, request, folder, name):
+    path = request.getfixturevalue(folder)
+    got = CASES[name](spark, path)
+    want = duckdb_frame(path, reference_sql(name))
     assert_same_rows(got, want)
