@@ -168,6 +168,10 @@ def segment_hot_keys(
     if n_hot == 0:
         tagged = df.withColumn(SEGMENT, F.lit(0).cast("long")).withColumn(HOT, F.lit(False))
         return Segmented(tagged, keys, stats, True, False)
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        # Reused below; write the small key table once to the shared
+        # checkpoint folder instead of aggregating the input again.
+        stats = stats.checkpoint(eager=True)
     right = F.broadcast(stats) if broadcast_ok else stats
     width = F.ceil(F.col("_span") / F.col("_parts")).cast("long")
     tagged = (

@@ -40,6 +40,7 @@ def window_join(passes: DataFrame, owners: DataFrame, size_ms: int = OWNER_WINDO
         F.col("seq").alias("owner_seq"), F.col("car_no").alias("_car"),
         F.floor(F.col("changed_at") / size_ms).cast("long").alias("_ow"), "owner_name",
     )
+    o = lookups.sized(o)
     joined = p.join(o, (p["car_no"] == o["_car"]) & (p["_w"] == o["_ow"]), "inner")
     return joined.select(
         "pass_seq", "owner_seq", "car_no", (F.col("_w") * size_ms).alias("window_start"), "owner_name"

@@ -134,16 +134,35 @@ def monitor_avg_speed_stream(
     )
 
 
+GATE_COUNT_STATE = "count long, last_seq long"
+
+
+def _gate_count_step(key, batches, state):
+    import pandas as pd
+
+    seqs = pd.concat([b["seq"] for b in batches], ignore_index=True).drop_duplicates()
+    count, last_seq = state.get if state.exists else (0, None)
+    fresh = seqs if last_seq is None else seqs[seqs > last_seq]
+    if len(fresh):
+        count += len(fresh)
+        last_seq = int(fresh.max())
+        state.update((count, last_seq))
+        yield pd.DataFrame({"monitor_id": [key[0]], "count": [count]})
+
+
 def gate_count_upsert(passes: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Distinct deliveries per gate kept in a keyed table: redeliveries are
-    dropped by a stateful distinct on ``seq``, per-gate counts are updated
-    in state, and each micro-batch upserts the gates it changed. A replayed
-    batch id is skipped."""
+    """Distinct deliveries per gate kept in a keyed table. Passes arrive in
+    ``seq`` order and a redelivered copy repeats an earlier ``seq``, so per
+    gate the state is just the count and the last position counted: it
+    stays constant in size however long the stream runs. Each micro-batch
+    upserts the gates it changed; a replayed batch id is skipped."""
     counts = (
         passes.where(F.col("monitor_id").isNotNull())
-        .dropDuplicates(["seq"])
+        .select("monitor_id", "seq")
         .groupBy("monitor_id")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .applyInPandasWithState(
+            _gate_count_step, "monitor_id string, count long", GATE_COUNT_STATE, "update", "NoTimeout"
+        )
     )
     return (
         counts.writeStream.outputMode("update")
@@ -154,16 +173,39 @@ def gate_count_upsert(passes: DataFrame, table_path: str, checkpoint: str) -> St
     )
 
 
+RECORD_COLUMNS = "topic string, kafka_partition int, kafka_offset long, msg_key binary, msg_value binary, broker_ts timestamp"
+
+
+def _new_records_step(key, batches, state):
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.drop_duplicates("kafka_offset").sort_values("kafka_offset")
+    last = state.get[0] if state.exists else None
+    if last is not None:
+        rows = rows[rows["kafka_offset"] > last]
+    if len(rows):
+        state.update((int(rows["kafka_offset"].max()),))
+        yield rows
+
+
+def new_records(records: DataFrame) -> DataFrame:
+    """Drop redelivered queue records from a stream. Offsets grow within a
+    (topic, partition) and a redelivery replays earlier offsets, so the
+    state per partition is the largest offset seen."""
+    return records.groupBy("topic", "kafka_partition").applyInPandasWithState(
+        _new_records_step, RECORD_COLUMNS, "last_offset long", "append", "NoTimeout"
+    )
+
+
 def traffic_feed_ingest_stream(
     records: DataFrame, good_path: str, reject_path: str, checkpoint: str
 ) -> StreamingQuery:
-    """Decode traffic records as they arrive: redeliveries are dropped by a
-    stateful distinct on (topic, partition, offset), good rows go to a
-    typed table and everything else to a quarantine table. Both writes
-    are keyed by batch id, so a replayed batch overwrites itself."""
-    distinct = records.where(F.col("topic") == queue.TRAFFIC_TOPIC).dropDuplicates(
-        ["topic", "kafka_partition", "kafka_offset"]
-    )
+    """Decode traffic records as they arrive: redeliveries are dropped with
+    constant state per queue partition (:func:`new_records`), good rows go
+    to a typed table and everything else to a quarantine table. Both
+    writes are keyed by batch id, so a replayed batch overwrites itself."""
+    distinct = new_records(records.where(F.col("topic") == queue.TRAFFIC_TOPIC))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = queue.decode_traffic(batch).persist()
