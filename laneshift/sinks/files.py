@@ -66,3 +66,14 @@ def write_rolling_text(
 def read_text_lines(spark, path: str) -> DataFrame:
     """Lines of every text file under ``path``, split only at ``\\n``."""
     return spark.read.option("lineSep", "\n").text(path)
+
+
+def write_branches(df: DataFrame, tag: str, paths: dict[str, str]) -> None:
+    """Write each tagged branch of ``df`` to its own Parquet sink, computing
+    ``df`` once (it is persisted for the duration of the writes)."""
+    cached = df.persist()
+    try:
+        for value, path in paths.items():
+            cached.where(F.col(tag) == value).drop(tag).write.mode("append").parquet(path)
+    finally:
+        cached.unpersist()

@@ -328,3 +328,49 @@ def cloned_plate_stream(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def poll_dimension(
+    spark: SparkSession,
+    read,
+    out_path: str,
+    checkpoint: str,
+    every: str = "5 seconds",
+) -> StreamingQuery:
+    """Re-run a dimension read (``read()`` returns a DataFrame, e.g.
+    :func:`laneshift.sources.jdbc.read_query`) on a fixed schedule and
+    emit every row of each poll under its batch id. A one-row-per-second
+    rate source paces the micro-batches; its rows are discarded."""
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def write(_: DataFrame, batch_id: int) -> None:
+        tables.append_once(read(), batch_id, out_path)
+
+    return (
+        ticks.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
+def rolling_text_stream(
+    counts: DataFrame, out_path: str, checkpoint: str, line, max_rows_per_file: int = 1_000_000
+) -> StreamingQuery:
+    """Write a stream's rows as text lines into hourly folders of
+    processing time, rolling files by row count. Each batch is written with
+    Spark's file commit protocol, so a restart never exposes a partial
+    file; a replayed batch writes its lines again (readers take the
+    largest running count)."""
+    from laneshift.sinks.files import write_rolling_text
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_rolling_text(batch, out_path, line, F.current_timestamp(), max_rows_per_file)
+
+    return (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )

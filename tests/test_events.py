@@ -54,6 +54,7 @@ def test_order_state_matches_model(spark, request, folder):
 
 
 def test_order_state_edge_cases(spark):
+    # Orders made up for the test.
     rows = [
         ("a", "create", 0, 1), ("a", "pay", 899, 2),       # paid just in time
         ("b", "create", 0, 3), ("b", "pay", 900, 4),       # one second late

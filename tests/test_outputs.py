@@ -181,3 +181,44 @@ def test_cloned_plate_stream_matches_batch(spark, small_dir):
     got = spark.read.parquet(out)
     want = traffic.cloned_plate(passes).toPandas()
     assert_same_rows(got.select(*want.columns), want)
+
+
+def test_side_output_branches_go_to_their_own_sinks(spark, small_dir):
+    from laneshift.plans import keyed
+
+    base = work_dir(spark, "branches")
+    tagged = keyed.side_output(read_table(spark, small_dir, "passes"))
+    files.write_branches(tagged, "branch", {"main": f"{base}/main", "side": f"{base}/side"})
+    main = spark.read.parquet(f"{base}/main")
+    side = spark.read.parquet(f"{base}/side")
+    assert main.where(F.col("seq") % 2 == 0).count() == 0
+    assert side.where(F.col("seq") % 2 == 1).count() == 0
+    assert main.count() + side.count() == tagged.count()
+
+
+def test_poll_dimension_emits_every_row_per_poll(spark, small_dir):
+    from laneshift.plans import dimensions
+
+    base = work_dir(spark, "poll")
+    def read():
+        return dimensions.jdbc_dimension(read_table(spark, small_dir, "monitors"))
+
+    query = streams.poll_dimension(spark, read, f"{base}/out", f"{base}/_ck", every="1 second")
+    try:
+        query.awaitTermination(6)
+    finally:
+        query.stop()
+    polls = spark.read.parquet(f"{base}/out")
+    per_poll = polls.groupBy("batch_id").count().collect()
+    assert per_poll and all(r["count"] == read().count() for r in per_poll)
+
+
+def test_rolling_text_stream_writes_running_counts(spark, small_dir):
+    base = work_dir(spark, "rolling-stream")
+    lines = streams.stream_table(spark, small_dir, "text_lines")
+    counts = streams.word_counts(lines)
+    line = F.concat_ws(",", F.col("word"), F.col("cnt").cast("string"))
+    streams.run_to_end(streams.rolling_text_stream(counts, f"{base}/out", f"{base}/_ck", line))
+    back = files.read_text_lines(spark, f"{base}/out")
+    assert back.count() == text.keyed_reduce(read_table(spark, small_dir, "text_lines")).count()
+    assert all(r.hour for r in back.select("hour").distinct().collect())
