@@ -14,7 +14,6 @@ batch for a single merge statement instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -62,12 +61,9 @@ def upsert_jdbc_staging(batch: DataFrame, url: str, staging_table: str, properti
 
 
 def append_once(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Append a batch's rows under ``batch_id=<id>``; a replay overwrites
-    the same partition instead of appending twice."""
-    (
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Append a batch's rows as the partition folder ``batch_id=<id>``; a
+    replay overwrites that folder instead of appending twice, and no other
+    batch's folder is touched. Empty batches write nothing."""
+    if batch.isEmpty():
+        return
+    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

@@ -374,3 +374,82 @@ def rolling_text_stream(
         .trigger(availableNow=True)
         .start()
     )
+
+
+ORDER_STATE = "open boolean, create_seq long, create_time long, deadline long"
+ORDER_OUTPUT = "oid string, create_seq long, msg string, create_time long, pay_time long"
+
+
+def _order_step(timeout_s: int, paid: str, unpaid: str):
+    import pandas as pd
+
+    def step(key, batches, state):
+        oid = key[0]
+        out = []
+        if state.hasTimedOut:
+            _, cseq, ctime, _ = state.get
+            out.append((oid, cseq, unpaid, ctime, 0))
+            state.remove()
+        else:
+            rows = pd.concat(list(batches), ignore_index=True)
+            rows = rows.drop_duplicates("seq").sort_values("seq")
+            open_, cseq, ctime, deadline = state.get if state.exists else (False, None, None, None)
+            for r in rows.itertuples(index=False):
+                t = int(r.action_time)
+                if open_ and deadline <= t:
+                    out.append((oid, cseq, unpaid, ctime, 0))
+                    open_ = False
+                if r.status == "create" and not open_:
+                    open_, cseq, ctime, deadline = True, int(r.seq), t, t + timeout_s
+                elif r.status == "pay" and open_ and t < deadline:
+                    out.append((oid, cseq, paid, ctime, t))
+                    open_ = False
+            if open_:
+                state.update((True, cseq, ctime, deadline))
+                # Fire when event time passes the deadline (seconds -> ms).
+                state.setTimeoutTimestamp(deadline * 1000)
+            elif state.exists:
+                state.remove()
+        yield pd.DataFrame(out, columns=["oid", "create_seq", "msg", "create_time", "pay_time"])
+
+    return step
+
+
+def order_timeout_stream(
+    order_events: DataFrame,
+    paid_path: str,
+    timeout_path: str,
+    checkpoint: str,
+    timeout_s: int = 900,
+    delay: str = "0 seconds",
+) -> StreamingQuery:
+    """Per-order state machine on a stream of order events (times in
+    seconds): an open create carries an event-time timer at its deadline;
+    a timely pay closes it, otherwise the timer (or a later row past the
+    deadline) times it out. Paid orders and timeouts go to separate
+    tables, each written once per batch id."""
+    from laneshift.plans.orders import PAID, UNPAID
+
+    events = (
+        order_events.where(F.col("status").isNotNull() & F.col("action_time").isNotNull())
+        .select("oid", "seq", "status", "action_time")
+        .withColumn("event_ts", F.timestamp_seconds("action_time"))
+        .withWatermark("event_ts", delay)
+    )
+    results = events.groupBy("oid").applyInPandasWithState(
+        _order_step(timeout_s, PAID, UNPAID), ORDER_OUTPUT, ORDER_STATE, "append", "EventTimeTimeout"
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        tables.append_once(kept.where(F.col("msg") == PAID), batch_id, paid_path)
+        tables.append_once(kept.where(F.col("msg") == UNPAID), batch_id, timeout_path)
+        kept.unpersist()
+
+    return (
+        results.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
