@@ -38,6 +38,8 @@ SEGMENT = "_segment"
 HOT = "_hot"
 MAX_BUCKETS = 100_000
 MAX_BROADCAST_ROWS = 1_000_000
+# Rows per arrival bucket aimed at when the bucket count is not given.
+ROWS_PER_BUCKET = 100_000
 # A key with more rows than this is split across several tasks.
 DEFAULT_HOT_ROWS = 2_000_000
 
@@ -51,13 +53,18 @@ def scan_bucket(
     df: DataFrame, order_col: str, n_buckets: int | None = None
 ) -> tuple[Column, int]:
     """The bucket expression cutting ``order_col`` into contiguous ranges,
-    and the number of buckets. ``order_col`` must be non-null."""
+    and the number of buckets: ``n_buckets`` when given, else about
+    :data:`ROWS_PER_BUCKET` rows each, at most four per shuffle partition
+    and :data:`MAX_BUCKETS`. ``order_col`` must be non-null."""
     spark = df.sparkSession
-    nb = n_buckets or min(MAX_BUCKETS, 4 * default_parallelism(spark))
-    nb = max(1, min(MAX_BUCKETS, nb))
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    lo, hi, rows = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     if lo is None:
-        lo, hi = 0, 0
+        lo, hi, rows = 0, 0, 0
+    if n_buckets:
+        nb = n_buckets
+    else:
+        nb = min(4 * default_parallelism(spark), -(-int(rows) // ROWS_PER_BUCKET))
+    nb = max(1, min(MAX_BUCKETS, nb))
     width = max(1, -(-(int(hi) - int(lo) + 1) // nb))
     return _range_index(F.col(order_col), F.lit(int(lo)), F.lit(width)), nb
 
