@@ -453,3 +453,97 @@ def order_timeout_stream(
         .trigger(availableNow=True)
         .start()
     )
+
+
+RUN_STATE = "times array<long>, orders array<long>, items array<long>, released_until long"
+RUN_OUTPUT = "key string, items array<long>, first_time long, last_time long"
+
+
+def _runs_step(within_ms: int, min_len: int):
+    import pandas as pd
+
+    def step(key, batches, state):
+        if state.exists:
+            times, orders, items, released_until = state.get
+            events = list(zip(times, orders, items))
+        else:
+            events, released_until = [], None
+        for batch in batches:
+            events.extend(zip(batch["t"].tolist(), batch["o"].tolist(), batch["item"].tolist()))
+        events.sort()
+        watermark = state.getCurrentWatermarkMs()
+        # Events before the watermark are final: nothing can arrive ahead of
+        # them any more. Each newly final event ends the runs reported now.
+        final = [e for e in events if e[0] < watermark]
+        out = []
+        for i, (t, _, _) in enumerate(final):
+            if released_until is not None and t < released_until:
+                continue
+            start = i
+            while start > 0 and t - final[start - 1][0] < within_ms:
+                start -= 1
+            for first in range(start, i - min_len + 2):
+                run = final[first : i + 1]
+                out.append((key[0], [e[2] for e in run], run[0][0], t))
+        # Keep what a later event could still use as the start of a run.
+        keep = [e for e in events if e[0] > watermark - within_ms]
+        if keep:
+            state.update(([e[0] for e in keep], [e[1] for e in keep], [e[2] for e in keep], watermark))
+            pending = [e[0] for e in keep if e[0] >= watermark]
+            if pending:
+                state.setTimeoutTimestamp(min(pending))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(out, columns=["key", "items", "first_time", "last_time"])
+
+    return step
+
+
+def runs_within_stream(events: DataFrame, within_ms: int, min_len: int) -> DataFrame:
+    """Every run of ``min_len`` or more consecutive events of a key (in
+    ``(t, o)`` order) spanning under ``within_ms``, from a stream with an
+    event-time watermark on ``event_ts``. ``events`` has ``key`` (string),
+    ``t`` and ``o`` (longs) and ``item`` (a long reported per event).
+    Events are buffered per key until the watermark passes them, and only
+    those within ``within_ms`` of the watermark are kept, so state stays
+    bounded by the span. Events behind the watermark are dropped."""
+    return events.groupBy("key").applyInPandasWithState(
+        _runs_step(within_ms, min_len), RUN_OUTPUT, RUN_STATE, "append", "EventTimeTimeout"
+    )
+
+
+def repeated_failures_stream(
+    logins: DataFrame, out_path: str, checkpoint: str, within_ms: int = 10_000, delay: str = "0 seconds"
+) -> StreamingQuery:
+    """Every run of three or more failed logins of a user within
+    ``within_ms``, emitted once the watermark has passed the run's last
+    attempt, appended to a Parquet table."""
+    from laneshift.plans.logins import is_failure
+
+    fails = logins.where(
+        F.col("username").isNotNull() & F.col("login_time").isNotNull() & is_failure(F.col("login_type"))
+    ).select(
+        F.col("username").alias("key"),
+        F.col("login_time").alias("t"),
+        F.col("seq").alias("o"),
+        F.col("id").alias("item"),
+        F.timestamp_millis("login_time").alias("event_ts"),
+    )
+    runs = runs_within_stream(fails.withWatermark("event_ts", delay), within_ms, 3)
+    out = runs.select(
+        F.col("key").alias("username"),
+        F.col("items")[0].alias("first_id"),
+        F.element_at("items", -1).alias("last_id"),
+        F.size("items").alias("fail_cnt"),
+        F.col("items").alias("ids"),
+        "first_time",
+        "last_time",
+    )
+    return (
+        out.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )

@@ -253,3 +253,28 @@ def test_order_timeout_stream_with_timers(spark):
     assert {(r.oid, r.create_seq) for r in batch.where("msg = '15mins unpay'").collect()} == {
         ("b", 2), ("c", 3), ("d", 8)
     }
+
+
+def test_repeated_failures_stream_matches_batch_before_the_watermark(spark, small_dir):
+    """Logins in time order over four micro-batches: every run the stream
+    has released (its last attempt behind the final watermark) is one the
+    batch job reports, and the batch runs ending before that point are all
+    released."""
+    from laneshift.plans import logins
+
+    base = work_dir(spark, "failures-stream")
+    source, out, checkpoint = f"{base}/in", f"{base}/out", f"{base}/_ck"
+    rows = read_table(spark, small_dir, "logins").where(F.col("login_time").isNotNull())
+    lo, hi = rows.agg(F.min("login_time"), F.max("login_time")).first()
+    width = (hi - lo) // 4 + 1
+    chunked = rows.withColumn("_chunk", ((F.col("login_time") - lo) / width).cast("int"))
+    schema = "id long, seq long, username string, login_type string, login_time long"
+    for c in range(4):
+        chunked.where(F.col("_chunk") == c).drop("_chunk").coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    streams.run_to_end(streams.repeated_failures_stream(stream, out, checkpoint))
+    got = spark.read.parquet(out).toPandas()
+    assert len(got) > 0
+    cutoff = int(got["last_time"].max())
+    want = logins.repeated_failures(rows).where(F.col("last_time") <= cutoff).toPandas()
+    assert_same_rows(spark.read.parquet(out).select(*want.columns), want)
