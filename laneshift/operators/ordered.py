@@ -150,12 +150,18 @@ def segment_hot_keys(
     keys: list[str],
     order_col: str,
     hot_rows: int = DEFAULT_HOT_ROWS,
+    stats_source: DataFrame | None = None,
 ) -> Segmented:
     """Tag rows with a segment number: 0 for keys of at most ``hot_rows``
     rows, and for hotter keys one of ``ceil(rows / hot_rows)`` contiguous
-    ranges of ``order_col``. ``order_col`` must be non-null."""
+    ranges of ``order_col``. ``order_col`` must be non-null.
+
+    ``stats_source`` may give the same rows before copies were removed: key
+    sizes and ranges are then taken from a plain scan instead of computing
+    the de-duplication twice (copies only make a split slightly finer)."""
     stats = (
-        df.groupBy(*keys)
+        (df if stats_source is None else stats_source)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("_rows"),
             F.min(order_col).alias("_lo"),

@@ -42,12 +42,10 @@ DEFAULT_PLATE = "京A07919"
 def speed_jump(passes: DataFrame, jump: float = 50.0, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Alert when a plate's reading exceeds its previous one by more than
     ``jump``; drops never alert and the first reading has no previous."""
-    rows = deliveries(
-        passes.select("seq", "car_no", "speed").where(
-            F.col("car_no").isNotNull() & F.col("speed").isNotNull()
-        )
+    raw = passes.select("seq", "car_no", "speed").where(
+        F.col("car_no").isNotNull() & F.col("speed").isNotNull()
     )
-    seg = segment_hot_keys(rows, ["car_no"], "seq", hot_rows)
+    seg = segment_hot_keys(deliveries(raw), ["car_no"], "seq", hot_rows, stats_source=raw)
     prev = previous_rows(seg, "seq", F.col("speed"), 1, "_prev")
     alerts = prev.where((F.size("_prev") == 1) & (F.col("speed") - F.col("_prev")[0] > jump))
     return alerts.select("seq", "car_no", F.col("_prev")[0].alias("prev_speed"), "speed")
@@ -88,10 +86,8 @@ def delayed_alert(passes: DataFrame, threshold: float = 100.0, delay_ms: int = 2
 
 def running_sum(passes: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """Per gate, the running delivery count, one output per delivery."""
-    rows = deliveries(
-        passes.select("seq", "monitor_id").where(F.col("monitor_id").isNotNull())
-    )
-    seg = segment_hot_keys(rows, ["monitor_id"], "seq", hot_rows)
+    raw = passes.select("seq", "monitor_id").where(F.col("monitor_id").isNotNull())
+    seg = segment_hot_keys(deliveries(raw), ["monitor_id"], "seq", hot_rows, stats_source=raw)
     return running_count(seg, "seq", "count").select("seq", "monitor_id", "count")
 
 
@@ -159,10 +155,8 @@ def count_window(
     """At every ``slide``-th delivery of a gate, the sum of non-null speeds
     of its last ``size`` deliveries (fewer near the start; null when all
     are null)."""
-    rows = deliveries(
-        passes.select("seq", "monitor_id", "speed").where(F.col("monitor_id").isNotNull())
-    )
-    seg = segment_hot_keys(rows, ["monitor_id"], "seq", hot_rows)
+    raw = passes.select("seq", "monitor_id", "speed").where(F.col("monitor_id").isNotNull())
+    seg = segment_hot_keys(deliveries(raw), ["monitor_id"], "seq", hot_rows, stats_source=raw)
     numbered = running_count(seg, "seq", "n")
     seg2 = seg.with_df(numbered)
     with_prev = previous_rows(seg2, "seq", F.col("speed"), size - 1, "_prev")

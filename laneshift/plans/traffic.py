@@ -156,12 +156,10 @@ def cloned_plate(
     """Warn when a plate's pass is under ``gap_ms`` of event time from the
     plate's earlier-arrived pass with the greatest event time (earliest
     arrival on ties). Hot plates are split across tasks."""
-    rows = deliveries(
-        passes.select("seq", "car_no", "monitor_id", "action_time").where(
-            F.col("car_no").isNotNull() & F.col("action_time").isNotNull()
-        )
+    raw = passes.select("seq", "car_no", "monitor_id", "action_time").where(
+        F.col("car_no").isNotNull() & F.col("action_time").isNotNull()
     )
-    seg = segment_hot_keys(rows, ["car_no"], "seq", hot_rows)
+    seg = segment_hot_keys(deliveries(raw), ["car_no"], "seq", hot_rows, stats_source=raw)
     best = F.struct(
         F.col("action_time").alias("t"), (-F.col("seq")).alias("neg_seq"),
         F.col("monitor_id").alias("m"),
