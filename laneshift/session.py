@@ -48,19 +48,16 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises when the session names none: on a cluster only the operator
-    knows which storage every executor can reach.
-    """
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``
+    (or the context's checkpoint folder) when set, otherwise a folder in the
+    SQL warehouse, which every executor must reach anyway because managed
+    tables live there."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "reachable from every executor"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_laneshift_work"
     return root.rstrip("/")
 
 
