@@ -35,17 +35,11 @@ def units_to_double(units: Column) -> Column:
 
 
 def floor_div(a: Column, b: Column) -> Column:
-    """Exact ``floor(a / b)`` for non-negative integral decimals, b > 0.
-
-    Decimal division rounds its quotient to a fixed scale, which can push a
-    value just below an integer up onto it; the estimate is therefore
-    corrected by one step in either direction with exact multiplication.
-    """
-    a = a.cast(_INT)
-    b = b.cast(_INT)
-    q = F.floor(a / b).cast(_INT)
-    q = F.when(q * b > a, q - 1).otherwise(q)
-    return F.when((q + 1) * b <= a, q + 1).otherwise(q)
+    """Exact ``floor(a / b)`` as a long, for non-negative integral values
+    and b > 0 whose quotient fits a long. SQL ``div`` divides decimals
+    exactly (ordinary decimal division rounds its quotient to a fixed
+    scale, which can push a value just below an integer onto it)."""
+    return F.call_function("div", a.cast(_INT), b.cast(_INT))
 
 
 def half_up_mean(units_sum: Column, count: Column, places: int = 2) -> Column:
