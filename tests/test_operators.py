@@ -91,13 +91,14 @@ def test_runs_within_span(spark, rows, within, bucket):
     changes=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 50), st.integers(0, 99)), max_size=12),
     facts=st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(-5, 60))), min_size=1, max_size=15),
     width=st.integers(1, 20),
+    hot=st.sampled_from([0, 2, 1000]),
 )
-def test_asof_join_latest_change(spark, changes, facts, width):
+def test_asof_join_latest_change(spark, changes, facts, width, hot):
     cdata = [(k, at, i, val) for i, (k, at, val) in enumerate(changes)]
     fdata = [(i, k, t) for i, (k, t) in enumerate(facts)]
     cdf = spark.createDataFrame(cdata, "key string, at long, ord long, val long")
     fdf = spark.createDataFrame(fdata, "id long, key string, t long")
-    got = {r.id: r.x for r in asof_join(fdf, cdf, ["key"], "t", "at", ["ord"], {"x": cdf["val"]}, bucket_ms=width).collect()}
+    got = {r.id: r.x for r in asof_join(fdf, cdf, ["key"], "t", "at", ["ord"], {"x": cdf["val"]}, bucket_ms=width, hot_rows=hot).collect()}
     want = {}
     for i, k, t in fdata:
         match = [c for c in cdata if k is not None and t is not None and c[0] == k and c[1] <= t]
