@@ -104,3 +104,59 @@ def test_asof_join_latest_change(spark, changes, facts, width, hot):
         match = [c for c in cdata if k is not None and t is not None and c[0] == k and c[1] <= t]
         want[i] = max(match, key=lambda c: (c[1], c[2]))[3] if match else None
     assert got == want
+
+
+line_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(0, 30_000)), st.sampled_from(["001", "002"])),
+    min_size=1,
+    max_size=40,
+)
+
+
+def _lateness_model(rows, size=5_000, lateness=3_000):
+    """Row-by-row model: the watermark before a row is the largest earlier
+    event time; classes and firings follow from it."""
+    watermark, classes = None, []
+    for seq, t, src in rows:
+        if t is None:
+            continue
+        start = t - t % size
+        fire_at = start + size - 1
+        if watermark is None or watermark < fire_at:
+            cls = "on_time"
+        elif watermark < fire_at + lateness:
+            cls = "late"
+        else:
+            cls = "too_late"
+        classes.append((seq, t, src, start, cls))
+        watermark = t if watermark is None else max(watermark, t)
+    firings, counts = set(), {}
+    for seq, t, src, start, cls in classes:
+        n0, k = counts.get((src, start), (0, 0))
+        if cls == "on_time":
+            counts[(src, start)] = (n0 + 1, k)
+        elif cls == "late":
+            counts[(src, start)] = (n0, k + 1)
+            firings.add((src, start, k + 1, n0 + k + 1))
+    for (src, start), (n0, _) in counts.items():
+        if n0:
+            firings.add((src, start, 0, n0))
+    too_late = {(seq, t, src, start) for seq, t, src, start, cls in classes if cls == "too_late"}
+    return firings, too_late
+
+
+@SETTINGS
+@given(rows=line_rows)
+def test_lateness_rules_match_row_model(spark, rows):
+    from laneshift.plans import text
+
+    data = [(i + 1, t, src) for i, (t, src) in enumerate(rows)]
+    df = spark.createDataFrame(
+        [(seq, None, t, src, "w") for seq, t, src in data],
+        "seq long, ingest_ts timestamp, event_ms long, source_id string, line string",
+    )
+    firings, too_late = _lateness_model(data)
+    got_firings = {(r.source_id, r.window_start, r.firing, r.cnt) for r in text.allowed_lateness(df).collect()}
+    got_late = {(r.seq, r.event_ms, r.source_id, r.window_start) for r in text.late_side_output(df).collect()}
+    assert got_firings == firings
+    assert got_late == too_late
