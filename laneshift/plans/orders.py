@@ -13,29 +13,87 @@ Timeouts are routed to their own output with :func:`split_timeouts`.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from laneshift.operators.lookups import sized
 from laneshift.sources.tables import deliveries, read_table
 
+# The per-order stream function runs on executors; ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAID = "pay ok"
 UNPAID = "15mins unpay"
 TIMEOUT_S = 900
+# Orders with more events than this are folded by streaming sorted rows.
+ORDER_HOT_ROWS = 10_000
 
 _OUT = "struct<create_seq:bigint,msg:string,create_time:bigint,pay_time:bigint>"
 
 
-def order_timeout_state(order_events: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
+def order_timeout_state(
+    order_events: DataFrame, timeout_s: int = TIMEOUT_S, hot_rows: int = ORDER_HOT_ROWS
+) -> DataFrame:
     """Per order, in arrival order: ``create`` opens a deadline of its time
     plus ``timeout_s`` unless one is open; a ``pay`` before the deadline
     closes it as paid; a row at or past the deadline times it out first.
     Status is compared exactly. One output row per opened create.
 
-    An order's events are folded with a JVM-side ``aggregate`` over its
-    events sorted by ``seq``; an order's life cycle is a handful of rows."""
-    rows = deliveries(order_events).where(
-        F.col("status").isNotNull() & F.col("action_time").isNotNull()
+    An ordinary order's events are folded with a JVM-side ``aggregate``
+    over its events sorted by ``seq``. Orders with more than ``hot_rows``
+    events are never gathered: their rows are clustered and sorted, and a
+    task streams through them keeping only the open create as state."""
+    rows = deliveries(
+        order_events.select("oid", "seq", "status", "action_time")
+    ).where(F.col("status").isNotNull() & F.col("action_time").isNotNull())
+    raw = order_events.where(F.col("status").isNotNull() & F.col("action_time").isNotNull())
+    hot = sized(
+        raw.groupBy("oid").count().where(F.col("count") > hot_rows).select("oid", F.lit(True).alias("_hot"))
     )
+    tagged = rows.join(hot, "oid", "left")
+    cold = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    busy = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    return _fold_orders(cold, timeout_s).unionByName(_stream_orders(busy, timeout_s))
+
+
+def _stream_orders(rows: DataFrame, timeout_s: int) -> DataFrame:
+    schema = "oid string, create_seq bigint, msg string, create_time bigint, pay_time bigint"
+
+    def run(batches):
+        import pandas as pd
+
+        oid, open_ = None, None
+        for batch in batches:
+            out = []
+            for r in batch.itertuples(index=False):
+                if r.oid != oid:
+                    if open_ is not None:
+                        out.append((oid, open_[0], UNPAID, open_[1], 0))
+                    oid, open_ = r.oid, None
+                t = int(r.action_time)
+                if open_ is not None and open_[2] <= t:
+                    out.append((oid, open_[0], UNPAID, open_[1], 0))
+                    open_ = None
+                if r.status == "create" and open_ is None:
+                    open_ = (int(r.seq), t, t + timeout_s)
+                elif r.status == "pay" and open_ is not None and t < open_[2]:
+                    out.append((oid, open_[0], PAID, open_[1], t))
+                    open_ = None
+            yield pd.DataFrame(out, columns=["oid", "create_seq", "msg", "create_time", "pay_time"])
+        if open_ is not None:
+            yield pd.DataFrame(
+                [(oid, open_[0], UNPAID, open_[1], 0)],
+                columns=["oid", "create_seq", "msg", "create_time", "pay_time"],
+            )
+
+    ordered = rows.repartition("oid").sortWithinPartitions("oid", "seq")
+    return ordered.mapInPandas(run, schema)
+
+
+def _fold_orders(rows: DataFrame, timeout_s: int) -> DataFrame:
     events = rows.groupBy("oid").agg(
         F.array_sort(F.collect_list(F.struct("seq", "status", "action_time"))).alias("ev")
     )

@@ -53,6 +53,17 @@ def test_order_state_matches_model(spark, request, folder):
     assert_same_rows(got, order_state_model(events))
 
 
+@pytest.mark.parametrize("hot_rows", [0, 2])
+def test_busy_orders_stream_through_the_same_machine(spark, small_dir, hot_rows):
+    """With a tiny threshold every (or nearly every) order takes the
+    streaming path; results must not change."""
+    from laneshift.sources.tables import read_table
+
+    events = pd.read_parquet(f"{small_dir}/order_events.parquet")
+    got = orders.order_timeout_state(read_table(spark, small_dir, "order_events"), hot_rows=hot_rows)
+    assert_same_rows(got, order_state_model(events))
+
+
 def test_order_state_edge_cases(spark):
     # Orders made up for the test.
     rows = [
