@@ -47,8 +47,8 @@ def speed_jump(passes: DataFrame, jump: float = 50.0, hot_rows: int = DEFAULT_HO
     )
     seg = segment_hot_keys(deliveries(raw), ["car_no"], "seq", hot_rows, stats_source=raw)
     prev = previous_rows(seg, "seq", F.col("speed"), 1, "_prev")
-    alerts = prev.where((F.size("_prev") == 1) & (F.col("speed") - F.col("_prev")[0] > jump))
-    return alerts.select("seq", "car_no", F.col("_prev")[0].alias("prev_speed"), "speed")
+    alerts = prev.where((F.size("_prev") == 1) & (F.col("speed") - F.get(F.col("_prev"), 0) > jump))
+    return alerts.select("seq", "car_no", F.get(F.col("_prev"), 0).alias("prev_speed"), "speed")
 
 
 def trajectory_ttl(passes: DataFrame, ttl_ms: int = 10_000) -> DataFrame:

@@ -58,13 +58,13 @@ def consecutive_failures(logins: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) ->
     triples = with_prev.where(
         is_failure(F.col("login_type"))
         & (F.size("_prev") == 2)
-        & F.col("_prev")[0]["fail"]
-        & F.col("_prev")[1]["fail"]
+        & F.get(F.col("_prev"), 0)["fail"]
+        & F.get(F.col("_prev"), 1)["fail"]
     )
     return triples.select(
         "username",
-        F.col("_prev")[0]["id"].alias("first_id"),
-        F.array(F.col("_prev")[0]["id"], F.col("_prev")[1]["id"], F.col("id")).alias("ids"),
+        F.get(F.col("_prev"), 0)["id"].alias("first_id"),
+        F.array(F.get(F.col("_prev"), 0)["id"], F.get(F.col("_prev"), 1)["id"], F.col("id")).alias("ids"),
         F.col("login_time").alias("last_time"),
     )
 

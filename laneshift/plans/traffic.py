@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from laneshift.functions.numeric import half_up_mean, micro_units
 from laneshift.operators import lookups, patterns
 from laneshift.operators.ordered import (
+    DEFAULT_HOT_ROWS,
     prefix_max_by_key,
+    previous_rows,
     segment_hot_keys,
-    DEFAULT_HOT_ROWS,
 )
 from laneshift.operators.watermarks import accepted_windows, watermark_before
 from laneshift.sources.tables import deliveries, read_table
@@ -278,6 +279,39 @@ def gate_hourly_report(
     )
 
 
+def gate_transit(
+    passes: DataFrame, max_gap_ms: int = 1_800_000, hot_rows: int = DEFAULT_HOT_ROWS
+) -> DataFrame:
+    """Travel between gates: for each plate, consecutive deliveries in
+    ``(action_time, seq)`` order at two different gates no more than
+    ``max_gap_ms`` apart form one transit; per (from, to) gate pair report
+    the number of transits and their mean, shortest and longest time.
+    Plates seen everywhere are split across tasks like any hot key."""
+    raw = passes.select("seq", "car_no", "monitor_id", "action_time").where(
+        F.col("car_no").isNotNull() & F.col("monitor_id").isNotNull() & F.col("action_time").isNotNull()
+    )
+    seg = segment_hot_keys(deliveries(raw), ["car_no"], "action_time", hot_rows, stats_source=raw)
+    item = F.struct(F.col("monitor_id").alias("m"), F.col("action_time").alias("t"))
+    prev = previous_rows(seg, ["action_time", "seq"], item, 1, "_prev").where(F.size("_prev") == 1)
+    gap = F.col("action_time") - F.get(F.col("_prev"), 0)["t"]
+    transits = prev.where(
+        (F.get(F.col("_prev"), 0)["m"] != F.col("monitor_id")) & (gap <= max_gap_ms)
+    ).select(
+        F.get(F.col("_prev"), 0)["m"].alias("from_monitor"), F.col("monitor_id").alias("to_monitor"), gap.alias("_gap")
+    )
+    agg = transits.groupBy("from_monitor", "to_monitor").agg(
+        F.count(F.lit(1)).alias("transit_cnt"),
+        F.sum("_gap").alias("_sum"),
+        F.min("_gap").alias("min_transit_ms"),
+        F.max("_gap").alias("max_transit_ms"),
+    )
+    return agg.select(
+        "from_monitor", "to_monitor", "transit_cnt",
+        (F.col("_sum").cast("double") / F.col("transit_cnt")).alias("avg_transit_ms"),
+        "min_transit_ms", "max_transit_ms",
+    )
+
+
 # Jobs over stored tables -------------------------------------------------
 
 
@@ -323,3 +357,7 @@ def speeding_by_area_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def gate_hourly_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return gate_hourly_report(read_table(spark, folder, "passes"), read_table(spark, folder, "monitors"))
+
+
+def gate_transit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return gate_transit(read_table(spark, folder, "passes"))

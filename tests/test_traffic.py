@@ -18,9 +18,17 @@ CASES = {
     "dangerous_driver": traffic.dangerous_driver_job,
     "speeding_by_area": traffic.speeding_by_area_job,
     "gate_hourly_report": traffic.gate_hourly_report_job,
+    "gate_transit": traffic.gate_transit_job,
 }
 
 
+def test_gate_transit_with_split_plates(spark, small_dir):
+    from laneshift.sources.tables import read_table
+
+    got = traffic.gate_transit(read_table(spark, small_dir, "passes"), hot_rows=3)
+    assert_same_rows(got, duckdb_frame(small_dir, reference_sql("gate_transit")))
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_matches_reference_sql(spark, request, folder, name):
