@@ -9,8 +9,10 @@ the store as it was.
 :class:`LogStoreClient` is a dependency-free store for environments
 without a key-value server: each connection appends ``op``, ``key``,
 ``field`` and ``value`` records to its own file under a shared folder, and
-:func:`read_log_store` replays them (last write wins by write order).
-Pass ``client_factory`` to write to a real server instead.
+:func:`read_log_store` replays them (last write wins by write order). It
+writes with plain file I/O, so on a cluster the folder must be a shared
+file system mounted on every executor; pass ``client_factory`` to write
+to a real server instead.
 """
 
 from __future__ import annotations
@@ -34,6 +36,10 @@ class LogStoreClient:
     """A connection that records hash and key writes in its own file."""
 
     def __init__(self, folder: str):
+        if folder.startswith("file:"):
+            folder = folder[len("file:"):]
+        if "://" in folder:
+            raise ValueError(f"the log store needs a mounted folder, not {folder!r}")
         os.makedirs(folder, exist_ok=True)
         self.path = os.path.join(folder, f"conn-{uuid.uuid4().hex}.jsonl")
         self.handle = open(self.path, "a", encoding="utf-8")
