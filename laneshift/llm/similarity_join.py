@@ -10,9 +10,10 @@ similar seldom do. k depends on the sizes, so sets are compared in bands of
 similar size.
 
 Copies count once: everything works on distinct sets. Each signature's sets
-are first compared with the smallest of them only, which connects large groups
-of near copies at a cost that grows with their number. Sets that a signature
-brings together but which are not connected by then are compared one by one.
+are first compared with the most central of them only, which connects large
+groups of near copies at a cost that grows with their number. Sets that share
+such a hub but are not connected by then are compared with each other only
+where their differences from the hub leave room for similarity.
 """
 
 from __future__ import annotations
@@ -164,12 +165,67 @@ def _contents(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("set_id", "text").mapInArrow(run, "set_id long, elements array<long>")
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """The pairs a, b of sets that are similar."""
+def _hub_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of each set with the most central one (a) that a signature brings it to.
+
+    Central are sets that share their signatures with many others: among edits
+    of one text the text itself, or what comes closest to it."""
+    by_signature = Window.partitionBy("signature")
+    shared = rows.withColumn("others", F.count("*").over(by_signature) - 1).where("others > 0")
+    shared = stored(shared, "signatures")
+    central = shared.groupBy("set_id").agg(F.struct(F.sum("others").alias("n"), "set_id").alias("rank"))
+    hubs = shared.join(central, "set_id").groupBy("signature").agg(F.max("rank")["set_id"].alias("a"))
+    pairs = shared.join(hubs, "signature").where("a <> set_id").select("a", F.col("set_id").alias("b"))
+    return stored(pairs.distinct(), "pairs")
+
+
+def _measured(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Whether the sets a and b are similar, and how b differs from a.
+
+    ``added`` and ``missing`` count the elements that b has more and less.
+    ``first_added`` holds so many of the former, in a fixed order, that any
+    set similar to b with as many elements to add has one of them too, unless
+    what is missing makes up for the difference."""
     side = lambda c: contents.select(F.col("set_id").alias(c), F.col("elements").alias(f"{c}_set"))
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    union = F.size("a_set") + F.size("b_set") - both
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * both >= percent * union).select("a", "b")
+    both, size = F.size(F.array_intersect("a_set", "b_set")), F.size("b_set")
+    differ = F.floor(size * (100 - percent) / percent).cast("int")
+    return pairs.join(side("b"), "b").join(side("a"), "a").select(
+        "a",
+        "b",
+        (100 * both >= percent * (F.size("a_set") + size - both)).alias("similar"),
+        size.alias("size"),
+        (size - both).alias("added"),
+        (F.size("a_set") - both).alias("missing"),
+        F.slice(F.sort_array(F.array_except("b_set", "a_set")), F.lit(1), differ + 1).alias("first_added"),
+    )
+
+
+def _across_groups(measured: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may be similar although their groups are still separate.
+
+    Sets with the same hub differ from each other exactly in what only one of
+    them adds to the hub or lacks of it. So similar ones share an added
+    element, or their counts of added and missing elements allow for it."""
+    named = measured.join(roots.withColumnRenamed("node", "b"), "b", "left").withColumn("root", F.coalesce("root", "b"))
+    mixed = named.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    named = stored(named.join(mixed.select("a"), "a", "left_semi").drop("similar"), "named")
+
+    element = named.select("a", "b", "root", F.explode("first_added").alias("element"))
+    other = element.toDF("a", "b2", "root2", "element")
+    shared = element.join(other, ["a", "element"]).where("b < b2 AND root <> root2").select("b", "b2")
+
+    kind = ["root", "size", "added", "missing"]
+    kinds = named.select("a", *kind).distinct()
+    other = kinds.toDF("a", *(f"{c}2" for c in kind))
+    allowed = kinds.join(other, "a").where(
+        f"root < root2 AND (added + added2 + abs(missing - missing2)) * {100 + percent} <= (size + size2) * {100 - percent}"
+    )
+    fitting = (
+        allowed.join(named.select("a", "b", *kind), ["a", *kind])
+        .join(named.select("a", "b", *kind).toDF("a", "b2", *(f"{c}2" for c in kind)), ["a", *(f"{c}2" for c in kind)])
+        .select(F.least("b", "b2"), F.greatest("b", "b2"))
+    )
+    return stored(shared.union(fitting).toDF("a", "b").distinct(), "pairs")
 
 
 def similar_groups(
@@ -195,33 +251,16 @@ def similar_groups(
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     documents = stored(_per_document(docs, width), "sets")
 
-    by_signature = Window.partitionBy("signature")
-    rows = _signature_rows(docs, width, percent).repartition("signature").distinct()
-    hub, last = F.min("set_id").over(by_signature), F.max("set_id").over(by_signature)
-    shared = stored(rows.withColumns({"hub": hub, "last": last}).where("hub <> last").drop("last"), "signatures")
-
-    pairs = stored(shared.where("set_id <> hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
+    pairs = _hub_pairs(_signature_rows(docs, width, percent).repartition("signature").distinct())
     sets = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     chosen = documents.join(sets, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     contents = stored(_contents(docs.join(chosen, "doc_id"), width).dropDuplicates(["set_id"]), "contents")
-    links = stored(_verified(pairs, contents, percent), "links")
+    measured = stored(_measured(pairs, contents, percent), "measured")
+    links = measured.where("similar").select("a", "b")
     roots = components(links)
-
-    # Signatures that still bring separate groups together: compare across groups.
-    named = (
-        shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id"))
-        .withColumns({"low": F.min("root").over(by_signature), "high": F.max("root").over(by_signature)})
-        .where("low <> high")
-        .select("signature", "set_id", "root")
-    )
-    named = stored(named, "signatures")
-    left, right = named.toDF("signature", "a", "a_root"), named.toDF("signature", "b", "b_root")
-    across = left.join(right, "signature").where("a < b AND a_root <> b_root").select("a", "b").distinct()
-    across = stored(across.join(pairs, ["a", "b"], "left_anti"), "pairs")
-    more = stored(_verified(across, contents, percent), "links")
+    more = stored(_measured(_across_groups(measured, roots, percent), contents, percent), "measured").where("similar")
     if more.head(1):
-        roots = components(links.unionByName(more))
+        roots = components(links.unionByName(more.select("a", "b")))
 
     members = (
         documents.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
