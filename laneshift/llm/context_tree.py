@@ -8,6 +8,7 @@ its refinements follows from how well either explains the training texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -110,25 +111,44 @@ def fit(levels: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
     weights: list[np.ndarray | float] = [1.0] * (depth + 1)
     below = None
     for d in range(depth, -1, -1):
-        zeros, ones = _decisions(tables[d])
-        alone = _log_gamma_half(zeros) + _log_gamma_half(ones) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+        alone = _by_rows(_log_likelihood, tables[d])
         if below is not None:
             refined = np.zeros_like(alone)
             np.add.at(refined, parents[d + 1], below)
-            weights[d] = 1 / (1 + np.exp(np.clip(refined - alone, -700, 700)))
-            alone = np.logaddexp(alone, refined) - np.log(2)
+            weights[d] = 1 / (1 + np.exp(np.clip(refined - alone, -80, 80)))
+            alone = np.logaddexp(alone, refined) - np.float32(np.log(2))
         below = alone
+    del below, alone
     # From the root down: probability that each decision is a one.
-    mixed, share = np.zeros((1, 255)), np.ones((1, 255))
+    mixed, share = np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32)
     for d in range(depth + 1):
-        zeros, ones = _decisions(tables[d])
         left, w = share[parents[d]], weights[d]
-        mixed = mixed[parents[d]] + left * w * (ones + 0.5) / (zeros + ones + 1)
+        mixed = mixed[parents[d]] + left * w * _by_rows(_share_of_ones, tables[d])
         share = left * (1 - w)
-    byte = np.arange(256)
-    scores = np.zeros((len(mixed), 256))
+        tables[d] = weights[d] = None
+    return ByteModel(steps, _by_rows(_byte_scores, np.clip(mixed, 1e-7, 1 - 1e-7)).ravel())
+
+
+def _by_rows(work: Callable[[np.ndarray], np.ndarray], table: np.ndarray) -> np.ndarray:
+    """Apply ``work`` to some rows at a time, so that only its result is large."""
+    return np.concatenate([work(table[i : i + 1024]).astype(np.float32) for i in range(0, len(table), 1024)])
+
+
+def _log_likelihood(counts: np.ndarray) -> np.ndarray:
+    """Krichevsky-Trofimov estimate of all decisions made in each context."""
+    zeros, ones = _decisions(counts)
+    return _log_gamma_half(zeros) + _log_gamma_half(ones) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+
+
+def _share_of_ones(counts: np.ndarray) -> np.ndarray:
+    zeros, ones = _decisions(counts)
+    return (ones + 0.5) / (zeros + ones + 1)
+
+
+def _byte_scores(ones: np.ndarray) -> np.ndarray:
+    """log10 probability of each byte from those of its decisions."""
+    byte, scores = np.arange(256), np.zeros((len(ones), 256))
     for bit in range(8):
-        node = (1 << bit) - 1 + (byte >> (8 - bit))
-        one = mixed[:, node]
+        one = ones[:, (1 << bit) - 1 + (byte >> (8 - bit))].astype(float)
         scores += np.log10(np.where((byte >> (7 - bit)) & 1, one, 1 - one))
-    return ByteModel(steps, scores.astype(np.float32).ravel())
+    return scores
