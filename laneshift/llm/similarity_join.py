@@ -3,8 +3,8 @@
 Two sets with a Jaccard similarity of at least t differ in few elements, at
 most k, given their sizes. Split all possible elements into more than k / 2
 groups, and the sets differ in at most one element in some group. Split the
-groups into three parts each: then two parts of that group are equal. So each
-set states, for every group, the three ways to leave one part out; similar
+groups into parts: then all parts of that group but one are equal. So each set
+states, for every group, the ways to leave one part out; similar
 sets have at least one of these signatures in common, and sets that are not
 similar seldom do. k depends on the sizes, so sets are compared in bands of
 similar size.
@@ -34,7 +34,9 @@ SHINGLE_WORDS = 4
 LEAST_PERCENT = 85
 # Largest over smallest size in a band. Wider bands repeat fewer sets in the
 # next band; narrower ones make signatures more selective.
-BAND_RATIO = 1.6
+BAND_RATIO = 1.25
+# Parts of a group; signatures leave one of them out.
+PARTS = 4
 
 
 def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
@@ -97,21 +99,21 @@ class _Signatures:
         element = np.concatenate(sets)
         n = all_groups[owner].astype(np.uint64)
         group = (element % n).astype(np.int64)
-        part = (element // n % np.uint64(3)).astype(np.int64)
+        part = (element // n % np.uint64(PARTS)).astype(np.int64)
         base = np.append(0, np.cumsum(groups))
         keep = group < groups[owner]
-        cell = ((base[owner] + group) * 3 + part)[keep]
+        cell = ((base[owner] + group) * PARTS + part)[keep]
         value = mix(element[keep] + np.uint64(1))
-        sums = np.zeros(3 * base[-1], np.uint64)
+        sums = np.zeros(PARTS * base[-1], np.uint64)
         np.add.at(sums, cell, value)
-        sums = sums.reshape(-1, 3)
+        sums = sums.reshape(-1, PARTS)
         owner = np.repeat(np.arange(len(sets)), groups)
         place = np.arange(len(owner)) - base[owner] + (band[owner] << 40)
-        left = np.stack([sums[:, 1] + sums[:, 2], sums[:, 2] + sums[:, 0], sums[:, 0] + sums[:, 1]], 1)
+        left = sums.sum(1, dtype=np.uint64)[:, None] - sums
         sparse = np.bincount(owner, (left == 0).any(1), len(sets)) > spare
-        found = mix(mix(left) + (place[:, None] * 3 + np.arange(3)).astype(np.uint64))
+        found = mix(mix(left) + (place[:, None] * PARTS + np.arange(PARTS)).astype(np.uint64))
         stated = (left != 0) | sparse[owner][:, None]
-        return np.repeat(number[owner], 3)[stated.ravel()], found.ravel()[stated.ravel()]
+        return np.repeat(number[owner], PARTS)[stated.ravel()], found.ravel()[stated.ravel()]
 
 
 def _per_document(docs: DataFrame, width: int) -> DataFrame:
@@ -153,16 +155,16 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _contents(docs: DataFrame, width: int) -> DataFrame:
-    """set_id and its elements."""
+    """set_id and the first 32 bits of its elements, which is enough to count what two sets share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 sets = [x for w in read_words(raw_texts(part["text"]), BETWEEN_SPACES) for x in shingle_sets(w, width)]
-                elements = pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))
+                elements = pa.array([(x >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in sets], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([part["set_id"], elements], names=["set_id", "elements"])
 
-    return docs.select("set_id", "text").mapInArrow(run, "set_id long, elements array<long>")
+    return docs.select("set_id", "text").mapInArrow(run, "set_id long, elements array<int>")
 
 
 def _hub_pairs(rows: DataFrame) -> DataFrame:
@@ -245,8 +247,8 @@ def similar_groups(
     texts and texts without words have none and are linked with nothing.
     Repeated rows give repeated rows; rows without an id are left out.
 
-    Sets are told apart by 64-bit hashes. No link between different texts is
-    missed, and every link is verified on the sets themselves.
+    Sets are told apart by 64-bit hashes. No pair of similar texts is missed as
+    a candidate, and every link is verified on the sets themselves.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     documents = stored(_per_document(docs, width), "sets")
