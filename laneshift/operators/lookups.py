@@ -28,7 +28,7 @@ ASOF_HOT_ROWS = 100_000
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """Count the rows of a small side to decide whether to broadcast it."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def sized(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -58,10 +58,13 @@ def static_lookup(passes: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def integer_key(value: Column) -> Column:
-    """A text id read as a whole number after trimming white space; null
-    when it is not one (so ``7`` and ``007`` meet)."""
+    """The digits of a text id that is a whole number of any length, after
+    trimming white space and leading zeros; null when it is not one (so ``7``
+    and ``007`` meet)."""
     trimmed = F.regexp_replace(value, r"^\s+|\s+$", "")
-    return F.when(trimmed.rlike(r"^[+-]?[0-9]{1,18}$"), trimmed.cast("long"))
+    digits = F.regexp_replace(trimmed, r"\A[+-]?0*(?=[0-9])", "")
+    negative = trimmed.startswith("-") & (digits != "0")
+    return F.when(trimmed.rlike(r"\A[+-]?[0-9]+\z"), F.concat(F.when(negative, "-").otherwise(""), digits))
 
 
 def refreshed_lookup(passes: DataFrame, areas: DataFrame) -> DataFrame:

@@ -53,9 +53,8 @@ def speed_jump(passes: DataFrame, jump: float = 50.0, hot_rows: int = DEFAULT_HO
 
 def trajectory_ttl(passes: DataFrame, ttl_ms: int = 10_000) -> DataFrame:
     """For each delivery, the plate's gates of the deliveries that arrived
-    at or before it and less than ``ttl_ms`` of arrival time earlier, in
-    arrival order, joined by arrows. Arrival time is taken not to decrease
-    with arrival position."""
+    at or before it, in time and position, and less than ``ttl_ms`` of
+    arrival time earlier, in arrival order, joined by arrows."""
     rows = deliveries(
         passes.select("seq", "ingest_ts", "car_no", "monitor_id").where(
             F.col("car_no").isNotNull() & F.col("monitor_id").isNotNull()
@@ -66,7 +65,8 @@ def trajectory_ttl(passes: DataFrame, ttl_ms: int = 10_000) -> DataFrame:
         F.col("_t_us").alias("t"), F.col("seq").alias("o"), F.col("monitor_id").alias("m")
     )
     listed = patterns.trailing_list(rows, ["car_no"], "_t_us", reach_us, item)
-    in_seq_order = F.array_sort(F.transform("_trail", lambda e: F.struct(e["o"], e["m"])))
+    earlier = F.filter("_trail", lambda e: e["o"] <= F.col("seq"))
+    in_seq_order = F.array_sort(F.transform(earlier, lambda e: F.struct(e["o"], e["m"])))
     return listed.select(
         "seq",
         "car_no",

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 GOOD = "good"
 REJECT = "reject"
-WHOLE_NUMBER = r"^[+-]?[0-9]{1,18}$"
-FINITE_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+FINITE_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 INTEGRAL = {"tinyint", "smallint", "int", "bigint"}
 FLOATING = {"float", "double"}
 
@@ -39,9 +39,9 @@ def strip(text: Column) -> Column:
 
 def _valid(value: Column, kind: str) -> Column:
     if kind in INTEGRAL:
-        return value.rlike(WHOLE_NUMBER)
+        return value.rlike(WHOLE_NUMBER) & value.try_cast(kind).isNotNull()
     if kind in FLOATING:
-        return value.rlike(FINITE_DECIMAL)
+        return value.rlike(FINITE_DECIMAL) & (F.abs(value.try_cast(kind)) < float("inf"))
     return F.length(value) > 0
 
 
@@ -70,7 +70,7 @@ def parse_delimited(
     def typed(i: int, name: str, kind: str) -> Column:
         value = F.get(F.col("_f"), i)
         value = F.when(F.length(value) > 0, value)
-        value = value if kind == "string" else value.cast(kind)
+        value = value if kind == "string" else value.try_cast(kind)
         return F.when(F.col("_good"), value).alias(name)
 
     return checked.select(

@@ -47,7 +47,7 @@ def from_kafka(raw: DataFrame) -> DataFrame:
 
 def utf8(value: Column) -> Column:
     """Bytes decoded as UTF-8; malformed sequences become U+FFFD."""
-    return value.cast("string")
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def decode_traffic(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -44,12 +44,17 @@ def stream_table(
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
-def run_to_end(query: StreamingQuery, timeout_s: float = 600) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to drain its input, then stop it."""
-    query.awaitTermination(timeout_s)
-    query.stop()
-    if query.exception():
-        raise query.exception()
+def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
+    """Wait for an ``availableNow`` query to drain its input.
+
+    Waits as long as it takes. With ``timeout_s``, a query that is not done by
+    then is stopped and TimeoutError raised, since its output is partial; a
+    new start from the same checkpoint carries on."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream was not done after {timeout_s} s")
     return query
 
 
@@ -134,35 +139,19 @@ def monitor_avg_speed_stream(
     )
 
 
-GATE_COUNT_STATE = "count long, last_seq long"
-
-
-def _gate_count_step(key, batches, state):
-    import pandas as pd
-
-    seqs = pd.concat([b["seq"] for b in batches], ignore_index=True).drop_duplicates()
-    count, last_seq = state.get if state.exists else (0, None)
-    fresh = seqs if last_seq is None else seqs[seqs > last_seq]
-    if len(fresh):
-        count += len(fresh)
-        last_seq = int(fresh.max())
-        state.update((count, last_seq))
-        yield pd.DataFrame({"monitor_id": [key[0]], "count": [count]})
-
-
 def gate_count_upsert(passes: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Distinct deliveries per gate kept in a keyed table. Passes arrive in
-    ``seq`` order and a redelivered copy repeats an earlier ``seq``, so per
-    gate the state is just the count and the last position counted: it
-    stays constant in size however long the stream runs. Each micro-batch
-    upserts the gates it changed; a replayed batch id is skipped."""
+    """Distinct deliveries per gate kept in a keyed table.
+
+    Copies are told by gate and ``seq``, in whatever order files and rows
+    arrive, so the state holds every delivery seen and grows with them (in
+    RocksDB, on disk). Each micro-batch upserts the gates it changed; a
+    replayed batch id is skipped."""
     counts = (
         passes.where(F.col("monitor_id").isNotNull())
         .select("monitor_id", "seq")
+        .dropDuplicates(["monitor_id", "seq"])
         .groupBy("monitor_id")
-        .applyInPandasWithState(
-            _gate_count_step, "monitor_id string, count long", GATE_COUNT_STATE, "update", "NoTimeout"
-        )
+        .agg(F.count(F.lit(1)).alias("count"))
     )
     return (
         counts.writeStream.outputMode("update")
@@ -173,29 +162,10 @@ def gate_count_upsert(passes: DataFrame, table_path: str, checkpoint: str) -> St
     )
 
 
-RECORD_COLUMNS = "topic string, kafka_partition int, kafka_offset long, msg_key binary, msg_value binary, broker_ts timestamp"
-
-
-def _new_records_step(key, batches, state):
-    import pandas as pd
-
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.drop_duplicates("kafka_offset").sort_values("kafka_offset")
-    last = state.get[0] if state.exists else None
-    if last is not None:
-        rows = rows[rows["kafka_offset"] > last]
-    if len(rows):
-        state.update((int(rows["kafka_offset"].max()),))
-        yield rows
-
-
 def new_records(records: DataFrame) -> DataFrame:
-    """Drop redelivered queue records from a stream. Offsets grow within a
-    (topic, partition) and a redelivery replays earlier offsets, so the
-    state per partition is the largest offset seen."""
-    return records.groupBy("topic", "kafka_partition").applyInPandasWithState(
-        _new_records_step, RECORD_COLUMNS, "last_offset long", "append", "NoTimeout"
-    )
+    """Drop redelivered queue records from a stream, told by topic, partition
+    and offset, in any order of arrival. The state holds every offset seen."""
+    return records.dropDuplicates(["topic", "kafka_partition", "kafka_offset"])
 
 
 def traffic_feed_ingest_stream(
