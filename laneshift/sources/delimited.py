@@ -60,7 +60,7 @@ def parse_delimited(
     )
     good = F.col("raw").isNotNull() & (F.size("_f") == len(fields))
     for i, (name, kind) in enumerate(fields):
-        value = F.col("_f")[i]
+        value = F.get("_f", F.lit(i))
         ok = _valid(value, kind)
         if name in optional:
             ok = ok | (F.length(value) == 0)
