@@ -182,23 +182,23 @@ def _hub_pairs(rows: DataFrame) -> DataFrame:
 
 
 def _measured(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Whether the sets a and b are similar, and how b differs from a.
+    """Whether the sets a and b are similar, and the elements that only one of them has.
 
-    ``added`` and ``missing`` count the elements that b has more and less.
-    ``first_added`` holds so many of the former, in a fixed order, that any
-    set similar to b with as many elements to add has one of them too, unless
-    what is missing makes up for the difference."""
+    ``shared_far`` and ``shared_near`` say how many of those b at least shares
+    with a set that is similar to b and differs from a in its own way, if that
+    set is far from a (not similar to it) or near."""
     side = lambda c: contents.select(F.col("set_id").alias(c), F.col("elements").alias(f"{c}_set"))
-    both, size = F.size(F.array_intersect("a_set", "b_set")), F.size("b_set")
-    differ = F.floor(size * (100 - percent) / percent).cast("int")
+    both, size, size_a = F.size(F.array_intersect("a_set", "b_set")), F.size("b_set"), F.size("a_set")
+    differ, less, more = size_a + size - 2 * both, 100 - percent, 100 + percent
     return pairs.join(side("b"), "b").join(side("a"), "a").select(
         "a",
         "b",
-        (100 * both >= percent * (F.size("a_set") + size - both)).alias("similar"),
+        (100 * both >= percent * (size_a + size - both)).alias("similar"),
         size.alias("size"),
-        (size - both).alias("added"),
-        (F.size("a_set") - both).alias("missing"),
-        F.slice(F.sort_array(F.array_except("b_set", "a_set")), F.lit(1), differ + 1).alias("first_added"),
+        differ.alias("differ"),
+        (F.floor((more * differ + less * (size_a - size)) / (2 * more)) + 1).cast("int").alias("shared_far"),
+        F.greatest(F.lit(1), F.ceil((more * differ - less * (size_a + size)) / (2 * more))).cast("int").alias("shared_near"),
+        F.concat(F.array_except("b_set", "a_set"), F.array_except("a_set", "b_set")).alias("only_one"),
     )
 
 
@@ -206,28 +206,30 @@ def _across_groups(measured: DataFrame, roots: DataFrame, percent: int) -> DataF
     """Pairs that may be similar although their groups are still separate.
 
     Sets with the same hub differ from each other exactly in what only one of
-    them adds to the hub or lacks of it. So similar ones share an added
-    element, or their counts of added and missing elements allow for it."""
+    them adds to the hub or lacks of it. At least one set of such a pair is
+    far from the hub: it differs in more elements than similar sets may. So
+    the two must share some of their differences, and how many follows from
+    the counts. Then, in any fixed order, the first difference they share
+    comes early enough in both to leave room for the others. Rare differences
+    go first, so few sets agree in an early one."""
     named = measured.join(roots.withColumnRenamed("node", "b"), "b", "left").withColumn("root", F.coalesce("root", "b"))
     mixed = named.groupBy("a").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    named = stored(named.join(mixed.select("a"), "a", "left_semi").drop("similar"), "named")
-
-    element = named.select("a", "b", "root", F.explode("first_added").alias("element"))
-    other = element.toDF("a", "b2", "root2", "element")
-    shared = element.join(other, ["a", "element"]).where("b < b2 AND root <> root2").select("b", "b2")
-
-    kind = ["root", "size", "added", "missing"]
-    kinds = named.select("a", *kind).distinct()
-    other = kinds.toDF("a", *(f"{c}2" for c in kind))
-    allowed = kinds.join(other, "a").where(
-        f"root < root2 AND (added + added2 + abs(missing - missing2)) * {100 + percent} <= (size + size2) * {100 - percent}"
-    )
-    fitting = (
-        allowed.join(named.select("a", "b", *kind), ["a", *kind])
-        .join(named.select("a", "b", *kind).toDF("a", "b2", *(f"{c}2" for c in kind)), ["a", *(f"{c}2" for c in kind)])
-        .select(F.least("b", "b2"), F.greatest("b", "b2"))
+    each = named.join(mixed.select("a"), "a", "left_semi").withColumn("element", F.explode("only_one")).drop("only_one")
+    each = each.withColumn("sets", F.count("*").over(Window.partitionBy("a", "element")))
+    each = each.withColumn("at", F.row_number().over(Window.partitionBy("a", "b").orderBy("sets", "element")) - 1)
+    # Differences that one set has alone pair it with none.
+    each = each.where("sets > 1 AND at <= differ - if(similar, shared_far, least(shared_far, shared_near))")
+    each = stored(each, "differences")
+
+    far = each.where("NOT similar").withColumn(
+        "similar", F.explode(F.expr("if(at <= differ - shared_far, array(true, false), array(true))"))
     )
-    return stored(shared.union(fitting).toDF("a", "b").distinct(), "pairs")
+    shown = each.where("at <= differ - shared_far").select("a", "element", "similar", "b", "root", "size", "differ", "at")
+    other = far.select("a", "element", "similar", *(F.col(c).alias(f"{c}2") for c in ("b", "root", "size", "differ", "at")))
+    less, more = 100 - percent, 100 + percent
+    room = f"{2 * more} * least(differ - at, differ2 - at2) >= {more} * (differ + differ2) - {less} * (size + size2)"
+    found = shown.join(other, ["a", "element", "similar"]).where(f"root <> root2 AND (similar OR b < b2) AND {room}")
+    return stored(found.select(F.least("b", "b2").alias("a"), F.greatest("b", "b2").alias("b")).distinct(), "pairs")
 
 
 def similar_groups(

@@ -120,6 +120,32 @@ def test_groups_of_similar_texts(docs, empty, width, percent):
     assert similarity_join.similar_groups(empty).collect() == []
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_no_link_between_sets_far_from_their_hub_is_lost(spark, percent):
+    """Sets made from one hub by a few shared and own changes, many of them just beyond the threshold."""
+    rng = random.Random(percent)
+    hub = set(range(100))
+    changes = [(rng.sample(range(100), rng.randint(0, 6)), rng.sample(range(100, 1000), rng.randint(0, 6))) for _ in range(12)]
+    sets = {0: hub}
+    for i in range(1, 200):
+        gone, new = zip(*rng.sample(changes, rng.randint(0, 4)), ([rng.randrange(100)], [1000 + i]), strict=True)
+        sets[i] = (hub - set().union(*gone)) | set().union(*new)
+    similar = lambda a, b: 100 * len(a & b) >= percent * len(a | b)
+
+    contents = spark.createDataFrame([(i, sorted(x)) for i, x in sets.items()], "set_id long, elements array<int>")
+    pairs = spark.createDataFrame([(0, i) for i in sets if i], "a long, b long")
+    measured = similarity_join._measured(pairs, contents, percent)
+    near = {r["b"] for r in measured.where("similar").collect()}
+    assert near == {i for i in sets if i and similar(sets[i], hub)}
+    roots = spark.createDataFrame([(i, 0) for i in near], "node long, root long")
+    found = {(r["a"], r["b"]) for r in similarity_join._across_groups(measured, roots, percent).collect()}
+    wanted = {
+        (i, j) for i in range(1, 200) for j in range(i + 1, 200) if not {i, j} <= near and similar(sets[i], sets[j])
+    }
+    assert len(wanted) > 50 and wanted <= found
+    assert len(found) < 199 * 198 / 4
+
+
 def test_repeated_passages_go(docs, empty):
     first, expected = {}, {}
     for i, text in TEXTS:
