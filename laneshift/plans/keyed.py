@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from laneshift.functions.numeric import micro_units, units_to_double
+from laneshift.functions.numeric import exact_sum, sum_to_double
 from laneshift.functions.time import window_start, window_starts
 from laneshift.operators import patterns
 from laneshift.operators.ordered import (
@@ -123,7 +123,7 @@ def window_aggregate(
 
 def custom_aggregate(passes: DataFrame, size_ms: int = 60_000) -> DataFrame:
     """Per gate and one-minute window: deliveries, speed sum and mean. The
-    sum adds exact integer units, so the result does not depend on the
+    sum is exact, so the result does not depend on the
     order partial aggregates are merged in."""
     rows = deliveries(
         passes.select("seq", "monitor_id", "action_time", "speed").where(
@@ -137,13 +137,13 @@ def custom_aggregate(passes: DataFrame, size_ms: int = 60_000) -> DataFrame:
         size_ms,
         accumulate={
             "_cnt": F.count(F.lit(1)),
-            "_sum": F.sum(micro_units(F.col("speed"))),
+            "_sum": exact_sum(F.col("speed")),
             "_n": F.count("speed"),
         },
         finish={
             "cnt": F.col("_cnt"),
-            "speed_sum": units_to_double(F.col("_sum")),
-            "avg_speed": F.when(F.col("_n") > 0, units_to_double(F.col("_sum")) / F.col("_n")),
+            "speed_sum": sum_to_double(F.col("_sum")),
+            "avg_speed": F.when(F.col("_n") > 0, sum_to_double(F.col("_sum")) / F.col("_n")),
         },
     )
     return out.select("monitor_id", "window_start", "cnt", "speed_sum", "avg_speed")

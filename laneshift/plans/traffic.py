@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laneshift.functions.numeric import half_up_mean, micro_units
+from laneshift.functions.numeric import exact_sum, half_up_mean
 from laneshift.operators import lookups, patterns
 from laneshift.operators.ordered import (
     DEFAULT_HOT_ROWS,
@@ -48,7 +48,7 @@ def monitor_avg_speed(
     rows = rows.where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
     win = accepted_windows(rows, "action_time", size_ms, slide_ms)
     agg = win.groupBy("window_start", "window_end", "monitor_id").agg(
-        F.sum(micro_units(F.col("speed"))).alias("_sum"), F.count(F.lit(1)).alias("car_cnt")
+        exact_sum(F.col("speed")).alias("_sum"), F.count(F.lit(1)).alias("car_cnt")
     )
     return agg.select(
         "window_start",
@@ -268,7 +268,7 @@ def gate_hourly_report(
     agg = rows.groupBy("monitor_id", hour).agg(
         F.count(F.lit(1)).alias("pass_cnt"),
         F.countDistinct("car_no").alias("plate_cnt"),
-        F.sum(micro_units(F.col("speed"))).alias("_sum"),
+        exact_sum(F.col("speed")).alias("_sum"),
         F.count("speed").alias("_n"),
         F.count(F.when(fast, F.lit(1))).alias("speeding_cnt"),
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laneshift.functions.numeric import half_up_mean, micro_units
+from laneshift.functions.numeric import exact_sum, half_up_mean
 from laneshift.functions.text import words
 from laneshift.plans.dimensions import refreshed_lookup
 from laneshift.sinks import tables, topic
@@ -120,7 +120,7 @@ def monitor_avg_speed_stream(
         .where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
     )
     agg = rows.groupBy(F.window("event_ts", size, slide).alias("w"), "monitor_id").agg(
-        F.sum(micro_units(F.col("speed"))).alias("_sum"), F.count(F.lit(1)).alias("car_cnt")
+        exact_sum(F.col("speed")).alias("_sum"), F.count(F.lit(1)).alias("car_cnt")
     )
     out = agg.select(
         F.unix_millis("w.start").alias("window_start"),
