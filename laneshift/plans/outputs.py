@@ -67,16 +67,18 @@ def export_gate_counts(feed: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> Dat
 
 
 def rolling_file_sink_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write ``gate,count`` lines into hourly folders of arrival time, then
-    read back the largest count per gate."""
+    """Write ``gate,count`` lines into hourly folders of the time of writing,
+    then read back the largest count per gate. A line break in a gate's name
+    is written as ``%0A`` and ``%`` as ``%25``."""
     path = work_dir(spark, "rolling_file_sink")
     counts = export_gate_counts(read_table(spark, folder, "traffic_feed"))
-    line = F.concat_ws(",", F.col("monitor_id"), F.col("count").cast("string"))
-    files.write_rolling_text(counts, path, line, F.col("broker_ts"))
+    line = F.concat_ws(",", files.escape_line(F.col("monitor_id")), F.col("count").cast("string"))
+    files.write_rolling_text(counts, path, line, F.current_timestamp())
     back = files.read_text_lines(spark, path)
+    gate = F.regexp_replace("value", r",[0-9]+\z", "")
     parsed = back.select(
-        F.regexp_extract("value", r"^(.*),([0-9]+)$", 1).alias("monitor_id"),
-        F.regexp_extract("value", r"^(.*),([0-9]+)$", 2).cast("long").alias("count"),
+        files.unescape_line(gate).alias("monitor_id"),
+        F.substring_index("value", ",", -1).cast("long").alias("count"),
     )
     return parsed.groupBy("monitor_id").agg(F.max("count").alias("count"))
 

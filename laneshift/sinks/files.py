@@ -49,13 +49,13 @@ def write_rolling_text(
 ) -> None:
     """Write ``line`` as text into ``hour=yyyy-MM-dd--HH`` folders of
     ``folder_time`` (a timestamp), rolling to a new file every
-    ``max_rows_per_file`` rows."""
+    ``max_rows_per_file`` rows. Every task writes its own files, so an hour
+    with many rows is written by many tasks."""
     out = df.select(
         line.alias("value"), F.date_format(folder_time, "yyyy-MM-dd--HH").alias("hour")
     )
     (
-        out.repartition("hour")
-        .write.mode("append")
+        out.write.mode("append")
         .option("maxRecordsPerFile", max_rows_per_file)
         .option("lineSep", "\n")
         .partitionBy("hour")
@@ -63,6 +63,15 @@ def write_rolling_text(
     )
 
 
+def escape_line(text: Column) -> Column:
+    """Text without line breaks that :func:`unescape_line` turns back."""
+    return F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def unescape_line(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def read_text_lines(spark, path: str) -> DataFrame:
     """Lines of every text file under ``path``, split only at ``\\n``."""
     return spark.read.option("lineSep", "\n").text(path)

@@ -397,7 +397,8 @@ def order_timeout_stream(
     seconds): an open create carries an event-time timer at its deadline;
     a timely pay closes it, otherwise the timer (or a later row past the
     deadline) times it out. Paid orders and timeouts go to separate
-    tables, each written once per batch id."""
+    tables, each written once per batch id. Events delivered again are
+    dropped however late they come, so the state holds every position seen."""
     from laneshift.plans.orders import PAID, UNPAID
 
     events = (
@@ -405,6 +406,7 @@ def order_timeout_stream(
         .select("oid", "seq", "status", "action_time")
         .withColumn("event_ts", F.timestamp_seconds("action_time"))
         .withWatermark("event_ts", delay)
+        .dropDuplicates(["oid", "seq"])
     )
     results = events.groupBy("oid").applyInPandasWithState(
         _order_step(timeout_s, PAID, UNPAID), ORDER_OUTPUT, ORDER_STATE, "append", "EventTimeTimeout"
@@ -440,7 +442,7 @@ def _runs_step(within_ms: int, min_len: int):
             events, released_until = [], None
         for batch in batches:
             events.extend(zip(batch["t"].tolist(), batch["o"].tolist(), batch["item"].tolist()))
-        events.sort()
+        events = sorted(set(events))  # copies delivered again count once
         watermark = state.getCurrentWatermarkMs()
         # Events before the watermark are final: nothing can arrive ahead of
         # them any more. Each newly final event ends the runs reported now.

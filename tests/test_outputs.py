@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 
 import duckdb
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from laneshift.plans import outputs, text
 from laneshift.session import work_dir
 from laneshift.sinks import files, tables
-from laneshift.sources.tables import read_table
+from laneshift.sources.tables import SCHEMAS, read_table
 from laneshift.streaming import jobs as streams
 from tests.oracle import assert_same_rows, duckdb_frame, reference_sql
 
@@ -88,6 +89,17 @@ def test_rolling_file_sink_counts_distinct_records(spark, small_dir):
     assert_same_rows(got, want)
 
 
+def test_rolling_file_sink_keeps_odd_gate_names(spark):
+    """Gate names made up for the test, with line breaks and escapes."""
+    names = ["a\rb", "a\nb", "%0A", "%25", "\u2028", "plain"]
+    at = datetime.datetime(2026, 3, 2)
+    rows = [("car_flow_export", 0, i, None, f"'{n}','x'".encode(), at) for i, n in enumerate([*names, "plain"])]
+    folder = work_dir(spark, "odd-gates")
+    spark.createDataFrame(rows, SCHEMAS["traffic_feed"]).write.parquet(f"{folder}/traffic_feed.parquet")
+    got = {r["monitor_id"]: r["count"] for r in outputs.rolling_file_sink_job(spark, folder).collect()}
+    assert got == {n: 1 + (n == "plain") for n in names}
+
+
 def test_monitor_count_upsert_counts_distinct_deliveries(spark, small_dir):
     got = outputs.monitor_count_upsert_job(spark, small_dir)
     want = duckdb_frame(small_dir, "SELECT monitor_id, count(DISTINCT seq) AS count FROM passes "
@@ -226,7 +238,8 @@ def test_rolling_text_stream_writes_running_counts(spark, small_dir):
 def test_order_timeout_stream_with_timers(spark):
     """Orders made up for the test, fed in two micro-batches: a timely pay,
     a late pay, a create timed out by its timer once later events move the
-    watermark, and one still open at the end."""
+    watermark, and one still open at the end. The second batch also repeats
+    the create of the order already paid."""
     from laneshift.plans import orders
 
     base = work_dir(spark, "order-stream")
@@ -235,7 +248,7 @@ def test_order_timeout_stream_with_timers(spark):
     t0 = 1_772_409_600  # 2026-03-02 00:00 UTC, in seconds
     first = [("a", "create", None, t0, 1), ("b", "create", None, t0 + 10, 2),
              ("c", "create", None, t0 + 20, 3), ("a", "pay", "p1", t0 + 500, 4)]
-    second = [("b", "pay", "p2", t0 + 950, 5), ("z", "create", None, t0 + 5000, 6),
+    second = [first[0], ("b", "pay", "p2", t0 + 950, 5), ("z", "create", None, t0 + 5000, 6),
               ("z", "pay", "p3", t0 + 5001, 7), ("d", "create", None, t0 + 6000, 8)]
     paid, timed = f"{base}/paid", f"{base}/timeouts"
     for rows in (first, second):
@@ -285,7 +298,6 @@ def test_dangerous_driver_stream_matches_batch_before_the_watermark(spark, small
     base = work_dir(spark, "dangerous-stream")
     source, out, checkpoint = f"{base}/in", f"{base}/out", f"{base}/_ck"
     passes = read_table(spark, small_dir, "passes").where(F.col("action_time").isNotNull())
-    passes = passes.dropDuplicates(["seq"])
     lo, hi = passes.agg(F.min("action_time"), F.max("action_time")).first()
     width = (hi - lo) // 4 + 1
     chunked = passes.withColumn("_chunk", ((F.col("action_time") - lo) / width).cast("int"))
