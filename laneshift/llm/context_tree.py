@@ -8,16 +8,13 @@ its refinements follows from how well either explains the training texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 # Preceding bytes that a context has at most.
 DEPTH = 5
-# A context is refined no further when fewer than one training byte in so many
-# follows it, so each depth has at most this many contexts.
-CONTEXTS = 1 << 15
+BITS = np.arange(8)
 
 
 def _log_gamma_half(n: np.ndarray) -> np.ndarray:
@@ -36,18 +33,6 @@ def _log_gamma(n: np.ndarray) -> np.ndarray:
     return np.where(n < 64, small[np.minimum(n, 63).astype(int) - 1], large)
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at each of the 255 decisions that make a byte.
-
-    Decision 2^k - 1 + p is about bit k, after the first k bits p."""
-    zeros, ones, level = [], [], counts
-    while level.shape[1] > 1:
-        zeros.append(level[:, 0::2])
-        ones.append(level[:, 1::2])
-        level = zeros[-1] + ones[-1]
-    return np.concatenate(zeros[::-1], 1), np.concatenate(ones[::-1], 1)
-
-
 def pack_contexts(data: np.ndarray, depth: int) -> np.ndarray:
     """For each byte one number: the byte lowest, then those before it, nearest first.
 
@@ -59,96 +44,67 @@ def pack_contexts(data: np.ndarray, depth: int) -> np.ndarray:
     return packed
 
 
-@dataclass
-class ByteModel:
-    """``steps[d][state * 256 + byte]`` leads from the context of the d nearest
-    bytes to that of one more; ``scores[state * 256 + byte]`` is log10 of the
-    byte's probability in the last state."""
-
-    steps: list[np.ndarray]
-    scores: np.ndarray
+class Level(NamedTuple):
+    """What the contexts of one depth say about the eight decisions of each row."""
 
-    @property
-    def depth(self) -> int:
-        return len(self.steps)
+    seen: np.ndarray  # whether training texts made the decision there
+    estimate: np.ndarray  # probability of the row's own bit, from that context alone
+    weight: np.ndarray  # of this estimate against those of longer contexts
 
-    def score(self, data: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte after the first ``depth``."""
-        n, state = len(data) - self.depth, 0
-        for d, step in enumerate(self.steps, 1):
-            state = step[state * 256 + data[self.depth - d : self.depth - d + n].astype(np.int32)]
-        return self.scores[state * 256 + data[self.depth :].astype(np.int32)]
 
+def weigh(
+    keys: np.ndarray, times: np.ndarray, depths: range, refined: np.ndarray | None = None
+) -> tuple[list[Level], np.ndarray]:
+    """Weigh the contexts of each depth in ``depths`` against their refinements.
 
-def fit(levels: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
-    """Weigh the context tree whose contexts of d bytes ``levels[d]`` lists.
-
-    A level holds packed contexts with the byte that follows (see
-    :func:`pack_contexts`) and their counts, all bytes of a context or none. A
-    context's refinements that are not listed form one together, so every
-    training byte counts at every depth.
+    ``keys`` are distinct packed contexts with the byte that follows (see
+    :func:`pack_contexts`), all those of each context of the first depth, and
+    ``times`` tells how often training texts have them. Contexts of the last
+    depth have no refinements, unless ``refined`` gives the log likelihood of
+    theirs for each row and decision. Also returns that of the first depth's.
     """
-    depth = len(levels) - 1
-    tables, parents, steps = [np.zeros((1, 256))], [np.zeros(1, np.int64)], []
-    np.add.at(tables[0][0], levels[0][0].astype(int), levels[0][1])
-    listed, first = np.zeros(1, np.uint64), 0  # contexts of the level above and the state of the first
-    for d in range(1, depth + 1):
-        above, table = len(tables[-1]), tables[-1]
-        contexts, row = np.unique(levels[d][0] >> np.uint64(8), return_inverse=True)
-        own = np.zeros((len(contexts), 256))
-        np.add.at(own, (row, (levels[d][0] & np.uint64(255)).astype(int)), levels[d][1])
-        nearer = contexts & np.uint64((1 << (8 * (d - 1))) - 1)
-        parent = first + np.searchsorted(listed, nearer)
-        rest = table.copy()
-        np.subtract.at(rest, parent, own)
-        step = np.repeat(np.arange(above), 256)
-        step[parent * 256 + (contexts >> np.uint64(8 * (d - 1))).astype(np.int64)] = above + np.arange(len(contexts))
-        steps.append(step.astype(np.int32))
-        tables.append(np.concatenate([rest, own]))
-        parents.append(np.concatenate([np.arange(above), parent]))
-        listed, first = contexts, above
-    # From the leaves up: how well each context explains its bytes.
-    weights: list[np.ndarray | float] = [1.0] * (depth + 1)
-    below = None
-    for d in range(depth, -1, -1):
-        alone = _by_rows(_log_likelihood, tables[d])
-        if below is not None:
-            refined = np.zeros_like(alone)
-            np.add.at(refined, parents[d + 1], below)
-            weights[d] = 1 / (1 + np.exp(np.clip(refined - alone, -80, 80)))
-            alone = np.logaddexp(alone, refined) - np.float32(np.log(2))
-        below = alone
-    del below, alone
-    # From the root down: probability that each decision is a one.
-    mixed, share = np.zeros((1, 255), np.float32), np.ones((1, 255), np.float32)
-    for d in range(depth + 1):
-        left, w = share[parents[d]], weights[d]
-        mixed = mixed[parents[d]] + left * w * _by_rows(_share_of_ones, tables[d])
-        share = left * (1 - w)
-        tables[d] = weights[d] = None
-    return ByteModel(steps, _by_rows(_byte_scores, np.clip(mixed, 1e-7, 1 - 1e-7)).ravel())
-
-
-def _by_rows(work: Callable[[np.ndarray], np.ndarray], table: np.ndarray) -> np.ndarray:
-    """Apply ``work`` to some rows at a time, so that only its result is large."""
-    return np.concatenate([work(table[i : i + 1024]).astype(np.float32) for i in range(0, len(table), 1024)])
-
-
-def _log_likelihood(counts: np.ndarray) -> np.ndarray:
-    """Krichevsky-Trofimov estimate of all decisions made in each context."""
-    zeros, ones = _decisions(counts)
-    return _log_gamma_half(zeros) + _log_gamma_half(ones) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
-
-
-def _share_of_ones(counts: np.ndarray) -> np.ndarray:
-    zeros, ones = _decisions(counts)
-    return (ones + 0.5) / (zeros + ones + 1)
-
-
-def _byte_scores(ones: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte from those of its decisions."""
-    byte, scores = np.arange(256), np.zeros((len(ones), 256))
-    for bit in range(8):
-        one = ones[:, (1 << bit) - 1 + (byte >> (8 - bit))].astype(float)
-        scores += np.log10(np.where((byte >> (7 - bit)) & 1, one, 1 - one))
-    return scores
+    byte = (keys & np.uint64(255)).astype(np.int64)[:, None]
+    decision = (1 << BITS) - 1 + (byte >> (8 - BITS))
+    one = (byte >> (7 - BITS)) & 1
+    levels: list[Level] = []
+    below = None  # node of each decision one depth further, and the nodes' log likelihoods
+    for depth in reversed(depths):
+        context = (keys >> np.uint64(8)) & np.uint64((1 << (8 * depth)) - 1)
+        row = np.unique(context, return_inverse=True)[1].reshape(-1, 1)
+        nodes, node = np.unique(row * 256 + decision, return_inverse=True)
+        node = node.reshape(decision.shape)
+        total = np.bincount(node.ravel(), np.repeat(times, 8), len(nodes))
+        ones = np.bincount(node.ravel(), (times[:, None] * one).ravel(), len(nodes))
+        likely = _log_gamma_half(total - ones) + _log_gamma_half(ones) - _log_gamma(total + 1) - np.log(np.pi)
+        weight = np.ones(len(nodes))
+        if below or refined is not None:
+            finer = np.zeros(len(nodes))
+            if below:
+                parent = np.zeros(len(below[1]), np.int64)
+                parent[below[0]] = node
+                finer = np.bincount(parent, below[1], len(nodes))
+            else:
+                finer[node] = refined
+            weight = 1 / (1 + np.exp(np.clip(finer - likely, -80, 80)))
+            likely = np.logaddexp(likely, finer) - np.log(2)
+            first = finer[node]
+        else:
+            first = np.zeros(node.shape)
+        below = node, likely
+        own = np.where(one, ones[node], (total - ones)[node])
+        levels.append(Level(total[node] > 0, (own + 0.5) / (total[node] + 1), weight[node]))
+    return levels[::-1], first
+
+
+def mix(levels: list[Level], mixed: np.ndarray | float = 0.0, share: np.ndarray | float = 1.0, last: np.ndarray | float = 0.5):
+    """Add up the estimates from short contexts to long ones.
+
+    Takes and returns the probability so far, the share left to longer
+    contexts and the last estimate, which stands in for contexts that training
+    texts don't have.
+    """
+    for level in levels:
+        last = np.where(level.seen, level.estimate, last)
+        mixed = mixed + share * level.weight * last
+        share = share * (1 - level.weight)
+    return mixed, share, last

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneshift.llm.context_tree import CONTEXTS, DEPTH, ByteModel, fit, pack_contexts
+from laneshift.llm.context_tree import DEPTH, mix, pack_contexts, weigh
 from laneshift.llm.rows import raw_texts, read_documents, slices, stored
 from laneshift.llm.words import BETWEEN_SPACES, read_words
 
@@ -18,6 +22,10 @@ from laneshift.llm.words import BETWEEN_SPACES, read_words
 COMMON_WORDS = 1 << 19
 # Distinct keys that a task counts before it hands them on.
 HELD = 3_000_000
+# Nearest bytes by which contexts are dealt to tasks; shorter contexts are weighed together.
+NEAR = 2
+# Entries of the byte model that every task gets at a time.
+BLOCK = 1 << 22
 END = b"\0"
 
 
@@ -35,10 +43,10 @@ class _Counts:
     def __init__(self):
         self.keys, self.counts, self.held = [], [], 0
 
-    def add(self, keys: np.ndarray) -> None:
+    def add(self, keys: np.ndarray, times: int = 1) -> None:
         keys, counts = np.unique(keys, return_counts=True)
         self.keys.append(keys)
-        self.counts.append(counts)
+        self.counts.append(counts * times)
         self.held += len(keys)
 
     def merged(self) -> tuple[np.ndarray, np.ndarray]:
@@ -51,8 +59,10 @@ class _Counts:
         return keys[starts], np.add.reduceat(counts, starts) if len(keys) else counts
 
 
-def _corpus_counts(texts: DataFrame, depth: int) -> DataFrame:
-    """How often each word (kind 0, by hash) and each byte after ``depth`` others (kind 1) occurs."""
+def _corpus_counts(rows: DataFrame, depth: int) -> DataFrame:
+    """How often each word (kind 0, by hash) and each byte after ``depth`` others (kind 1) occurs in training texts.
+
+    Bytes after others that only the other texts have are listed with 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = [_Counts(), _Counts()]
@@ -64,34 +74,82 @@ def _corpus_counts(texts: DataFrame, depth: int) -> DataFrame:
 
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
-                raw = raw_texts(part["text"])
-                counts[0].add(np.concatenate([w.hashes for w in read_words(raw, BETWEEN_SPACES)]))
-                data, start, size = _laid_out(raw, depth)
-                at = np.repeat(start - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())
-                counts[1].add(pack_contexts(data, depth)[at])
+                for train in (True, False):
+                    raw = raw_texts(part["text"].filter(pc.equal(part["train"], train)))
+                    if not raw:
+                        continue
+                    if train:
+                        counts[0].add(np.concatenate([w.hashes for w in read_words(raw, BETWEEN_SPACES)]))
+                    data, start, size = _laid_out(raw, depth)
+                    at = np.repeat(start - np.append(0, np.cumsum(size)[:-1]), size) + np.arange(size.sum())
+                    counts[1].add(pack_contexts(data, depth)[at], int(train))
                 for kind in (0, 1):
                     if counts[kind].held > HELD:
                         yield out(kind)
         yield out(0)
         yield out(1)
 
-    return texts.select("text").mapInArrow(run, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-def _byte_model(contexts: DataFrame, depth: int, most: int) -> ByteModel:
-    """Fit the model to the contexts that at least one in ``most`` bytes follows.
-
-    These are at most ``most`` for each depth, whatever the corpus holds."""
-    total = contexts.agg(F.sum("n")).first()[0] or 0
-    levels = contexts.select(F.explode(F.sequence(F.lit(0), F.lit(depth))).alias("depth"), "key", "n").select(
-        "depth", F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("key"), "n"
-    )
-    levels = stored(levels.groupBy("depth", "key").agg(F.sum("n").alias("n")), "contexts")
-    context = F.shiftright("key", 8)
-    often = levels.groupBy("depth", context.alias("context")).agg(F.sum("n").alias("times")).where(F.col("times") >= total / most)
-    kept = levels.withColumn("context", context).join(often, ["depth", "context"]).select("depth", "key", "n").toArrow()
-    at, key, n = (kept[c].to_numpy() for c in ("depth", "key", "n"))
-    return fit([(key[at == d].view(np.uint64), n[at == d].astype(float)) for d in range(depth + 1)])
+    return rows.select("text", "train").mapInArrow(run, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
+
+def _byte_model(contexts: DataFrame, depth: int) -> DataFrame:
+    """log10 of the probability of each byte after ``depth`` others, from all contexts that training texts have.
+
+    Each task weighs the contexts that end in the same nearest bytes."""
+    near = min(NEAR, depth - 1)
+    ending = (1 << (8 * near + 8)) - 1  # the byte and the nearest ones before it
+
+    def columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return table["key"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(float)
+
+    def likelihoods(table: pa.Table) -> pa.Table:
+        keys, times = columns(table)
+        refined = weigh(keys, times, range(near, depth + 1))[1]
+        short, first, row = np.unique(keys & np.uint64(ending), return_index=True, return_inverse=True)
+        values = [short.view(np.int64), np.bincount(row, times).astype(np.int64), list(refined[first])]
+        return pa.table(dict(zip(("key", "n", "refined"), values, strict=True)))
+
+    def scores(table: pa.Table) -> pa.Table:
+        keys, times = columns(table)
+        short, so_far = shared.value
+        levels, _ = weigh(keys, times, range(near + 1, depth + 1))
+        mixed, _, _ = mix(levels, *so_far[:, np.searchsorted(short, keys & np.uint64(ending))])
+        return pa.table({"key": table["key"], "score": np.log10(mixed).sum(1)})
+
+    dealt = contexts.select("key", "n").groupBy(F.shiftright("key", 8).bitwiseAND(F.lit(ending >> 8)).alias("near"))
+    top = stored(dealt.applyInArrow(likelihoods, "key long, n long, refined array<double>"), "contexts").toArrow().sort_by("key")
+    keys, times = columns(top)
+    refined = top["refined"].combine_chunks().flatten().to_numpy().reshape(-1, 8)
+    so_far = np.stack(np.broadcast_arrays(*mix(weigh(keys, times, range(near + 1), refined)[0]))) if len(keys) else np.zeros((3, 0, 8))
+    shared = contexts.sparkSession.sparkContext.broadcast((keys, so_far.astype(np.float32)))
+    return stored(dealt.applyInArrow(scores, "key long, score double"), "byte-model")
+
+
+def _byte_scores(rows: DataFrame, model: DataFrame, depth: int, block: int) -> DataFrame:
+    """Length and score of each text, in one pass over the texts for each ``block`` entries of the model."""
+
+    def scored(shared: Broadcast) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, logs = shared.value
+            for batch in batches:
+                for part in slices(batch, "text", 4 << 20):
+                    data, start, size = _laid_out(raw_texts(part["text"]), depth)
+                    found = logs[keys.get_indexer(pack_contexts(data, depth).view(np.int64))]
+                    sums = np.append(0, np.cumsum(found))
+                    columns = [part["_row"], pa.array(size), pa.array(sums[start + size] - sums[start])]
+                    yield pa.RecordBatch.from_arrays(columns, names=["_row", "n_bytes", "score"])
+
+        return stored(rows.select("_row", "text").mapInArrow(run, "_row long, n_bytes long, score double"), "byte-scores")
+
+    blocks = -(-model.count() // block) or 1
+    passes = []
+    for k in range(blocks):
+        part = model.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == k).toArrow()
+        # The last value is for bytes of other blocks, whose index is -1.
+        shared = rows.sparkSession.sparkContext.broadcast((pd.Index(part["key"].to_numpy()), np.append(part["score"].to_numpy(), 0)))
+        passes.append(scored(shared))
+        shared.unpersist()
+    return reduce(DataFrame.union, passes).groupBy("_row").agg(F.max("n_bytes").alias("n_bytes"), F.sum("score").alias("score"))
 
 
 def score_texts(
@@ -100,8 +158,8 @@ def score_texts(
     doc_id: str = "doc_id",
     text: str = "text",
     depth: int = DEPTH,
-    contexts: int = CONTEXTS,
     common_words: int = COMMON_WORDS,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Score every text by a byte model and by word frequencies, both learned here.
 
@@ -116,8 +174,9 @@ def score_texts(
     rows are scored one by one; rows without an id have a null id.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
-    counts = stored(_corpus_counts(rows.where("train"), depth), "counts")
-    model = _byte_model(counts.where("kind = 1"), depth, contexts)
+    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()), "texts")
+    counts = stored(_corpus_counts(rows, depth), "counts")
+    of_bytes = _byte_scores(rows, _byte_model(counts.where("kind = 1"), depth), depth, block)
     words = counts.where("kind = 0").select("key", "n")
     ends = rows.where("train").count()
     seen = words.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
@@ -134,23 +193,21 @@ def score_texts(
     common = words.where(F.col("n") >= least).orderBy("key").toArrow()
     keys, times = common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(keys)
-    shared = docs.sparkSession.sparkContext.broadcast((model, keys[order], np.log10((times[order] + 0.5) / scale)))
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], np.log10((times[order] + 0.5) / scale)))
     end_score = math.log10((ends + 0.5) / scale)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, keys, logs = shared.value
+        keys, logs = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
                 raw = raw_texts(part["text"])
-                out: list[list] = [[] for _ in range(6)]
+                out: list[list] = [[] for _ in range(4)]
                 for w in read_words(raw, BETWEEN_SPACES):
                     n = len(w.first) - 1
                     at = np.minimum(np.searchsorted(keys, w.hashes), max(0, len(keys) - 1))
                     known = keys[at] == w.hashes if len(keys) else np.zeros(len(at), bool)
                     owner = w.owners()
                     rare = w.hashes[~known].view(np.int64)
-                    data, start, size = _laid_out(raw[w.offset : w.offset + n], model.depth)
-                    scores = np.append(0, np.cumsum(model.score(data), dtype=float))
                     for column, values in zip(
                         out,
                         (
@@ -158,25 +215,23 @@ def score_texts(
                             np.bincount(owner[known], minlength=n) + (ends > 0),
                             np.bincount(owner[known], logs[at[known]], n) + end_score if len(keys) else np.full(n, end_score),
                             np.split(rare, np.cumsum(np.bincount(owner[~known], minlength=n))[:-1]),
-                            size,
-                            scores[start + size] - scores[start],
                         ),
                         strict=True,
                     ):
                         column.extend(values)
-                types = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.int64(), pa.float64()]
-                columns = [part["doc_id"], *(pa.array(c, t) for c, t in zip(out, types, strict=True))]
+                types = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
+                columns = [part["_row"], part["doc_id"], *(pa.array(c, t) for c, t in zip(out, types, strict=True))]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["doc_id", "n_tokens", "n_known", "base_score", "rare", "n_bytes", "score"]
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, rare array<long>, n_bytes long, score double"
-    scored = stored(rows.select("doc_id", "text").mapInArrow(run, schema).withColumn("_row", F.monotonically_increasing_id()), "scores")
+    names = ["_row", "doc_id", "n_tokens", "n_known", "base_score", "rare"]
+    schema = f"_row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, rare array<long>"
+    scored = stored(rows.select("_row", "doc_id", "text").mapInArrow(run, schema), "scores")
 
     rare = scored.select("_row", F.explode("rare").alias("key")).join(words.where(F.col("n") < least), "key", "left")
     found = rare.groupBy("_row").agg(
         F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / scale)).alias("logs")
     )
-    return scored.join(found, "_row", "left").select(
+    return scored.join(found, "_row", "left").join(of_bytes, "_row").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),

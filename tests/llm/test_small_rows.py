@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import random
@@ -196,6 +197,55 @@ def test_scores_know_the_corpus(docs, empty):
     assert text_scores.score_texts(empty, train).collect() == []
 
 
+def test_every_context_of_the_corpus_counts(docs):
+    """Byte scores equal those of a plain context tree, however rare a context is among all bytes."""
+    data = {i: bytes(5) + lower(t).encode() + b"\0" for i, t in TEXTS}
+    seen, longer = defaultdict(lambda: [0, 0]), defaultdict(set)  # by context and bits of the byte so far
+    for i, text in data.items():
+        for k in range(5, len(text)) if i % 3 else ():
+            bits = f"{text[k]:08b}"
+            for d in range(6):
+                context = text[k - d : k]
+                if d:
+                    longer[context[1:]].add(context)
+                for b in range(8):
+                    seen[context, bits[:b]][int(bits[b])] += 1
+
+    @functools.cache
+    def likely(context, bits):
+        """Log likelihood and weight of the context's own estimate."""
+        a, b = seen.get((context, bits), (0, 0))
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        if len(context) == 5:
+            return own, 1.0
+        finer = sum(likely(c, bits)[0] for c in longer.get(context, ()) if (c, bits) in seen)
+        top = max(own, finer)
+        both = math.exp(own - top) + math.exp(finer - top)
+        return top + math.log(both / 2), math.exp(own - top) / both
+
+    def score(text):
+        total = 0.0
+        for k in range(5, len(text)):
+            bits = f"{text[k]:08b}"
+            for b in range(8):
+                chance, share, last = 0.0, 1.0, 0.5
+                for d in range(6):
+                    at = (text[k - d : k], bits[:b])
+                    if at in seen:
+                        last = (seen[at][int(bits[b])] + 0.5) / (sum(seen[at]) + 1)
+                    weight = likely(*at)[1]
+                    chance, share = chance + share * weight * last, share * (1 - weight)
+                total += math.log10(chance)
+        return total
+
+    for block in (1 << 22, 5000):  # one pass, several passes
+        found = text_scores.score_texts(docs, F.col("doc_id") % 3 != 0, block=block).collect()
+        for r in found:
+            if len(data[r["doc_id"]]) < 2000:
+                assert r["score"] == pytest.approx(score(data[r["doc_id"]]), rel=1e-4)
+                assert r["n_bytes"] == len(data[r["doc_id"]]) - 5
+
+
 def test_conversations_read_back(spark):
     said = ["<|end|>\n", "<\\|user|>", "||>>", "", None, "plain é", "<|assistant|>\nno"]
     rows = [(c, t, ["user", "assistant", None, "a|>\nb"][(c + t) % 4], said[(c * t) % 7]) for c in range(9) for t in range(c + 1)]
