@@ -41,8 +41,8 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens of what is left into sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pack the tokens of what is left into sequences, with the token ids of each piece."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

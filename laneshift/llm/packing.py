@@ -173,10 +173,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
     return pieces.withColumn("_group", group).groupBy("_group").applyInArrow(pack, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
-    """Tokenize, cut and pack documents; see :func:`token_pieces` and :func:`pack_pieces`."""
+def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = False, **options) -> DataFrame:
+    """Tokenize, cut and pack documents; see :func:`token_pieces` and :func:`pack_pieces`.
+
+    Token ids join their pieces only after packing, so no task holds those of a whole group.
+    """
     capacity = options.get("capacity", SEQUENCE_TOKENS)
-    return pack_pieces(stored(token_pieces(docs, tokenizer, **options), "pieces"), capacity)
+    pieces = token_pieces(docs, tokenizer, with_ids=with_ids, **options)
+    if not with_ids:
+        return pack_pieces(stored(pieces, "pieces"), capacity)
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    packed = stored(pack_pieces(pieces.drop("ids"), capacity), "places")
+    return packed.join(pieces.select("_row", "ids"), "_row").drop("_row")
 
 
 def packed_sequences_job(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
