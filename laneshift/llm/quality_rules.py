@@ -163,10 +163,10 @@ def judge_documents(
     )
 
 
-def drop_poor_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that the rules keep, columns unchanged."""
-    rejected = judge_documents(docs, keep=(doc_id,), text=text).where(~F.col("kept")).select(doc_id).distinct()
-    return docs.join(rejected, doc_id, "left_anti").select(docs.columns)
+def drop_poor_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that the rules keep, columns unchanged. Each row is judged by itself, whatever its id."""
+    whole = docs.select(F.struct("*").alias("_doc"), F.col(text).alias("text"))
+    return judge_documents(whole, keep=("_doc",)).where("kept").select("_doc.*")
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:

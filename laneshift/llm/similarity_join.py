@@ -277,10 +277,19 @@ def similar_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    groups = similar_groups(docs, doc_id, text, **options)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id))
-    return docs.join(dropped, doc_id, "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of similar ones.
+
+    Rows count one by one, also when they share an id; those without an id come last.
+    """
+    rows = stored(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")), "documents")
+    own_id = F.col("_doc").getField(doc_id)
+    groups = similar_groups(rows.select("_row", F.col("_doc").getField(text).alias("text")), "_row", "text", **options)
+    placed = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
+        rows.select("_row", F.struct(own_id.isNull().alias("none"), own_id.alias("id"), "_row").alias("place")), "_row"
+    )
+    first = placed.groupBy("component_id").agg(F.min("place")["_row"].alias("kept"), F.count("*").alias("n")).where("n > 1")
+    dropped = placed.join(first, "component_id").where("_row <> kept").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select("_doc.*")
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from laneshift.llm import quality_rules, similarity_join
 
 
 def test_sequences_hold_the_tokens(spark):
@@ -25,3 +26,18 @@ def test_sequences_hold_the_tokens(spark):
     for r in sorted(packed, key=lambda r: r["offset"]):
         assert r["offset"] == len(sequences[r["sequence_id"]]) and r["length"] == len(r["ids"])
         sequences[r["sequence_id"]] += r["ids"]
+
+
+def test_documents_go_by_row_not_by_id(spark):
+    """Poor and repeated documents go and good ones stay, also when ids repeat or lack."""
+    good = [" ".join(f"word{i}x{k}" for k in range(90)) + "." for i in range(4)]
+    texts = [(1, good[0]), (1, "too short"), (None, "short too"), (None, good[1]), (None, good[1]), (5, good[2]), (5, good[2]), (3, good[2]), (None, good[2])]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    judged = quality_rules.judge_documents(docs, keep=("doc_id", "text")).where("kept").select("doc_id", "text")
+    kept = quality_rules.drop_poor_documents(docs)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter(map(tuple, judged.collect()))
+    assert {r["text"] for r in kept.collect()} == set(good[:3])
+    left = similarity_join.drop_near_duplicates(docs.where("length(text) > 20"), width=5, percent=80)
+    assert left.columns == docs.columns
+    assert Counter(map(tuple, left.collect())) == Counter([(1, good[0]), (None, good[1]), (3, good[2])])
