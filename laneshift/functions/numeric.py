@@ -32,6 +32,15 @@ def exact_sum(value: Column) -> Column:
     )
 
 
+def merged_sum(parts: Column) -> Column:
+    """Aggregate: several :func:`exact_sum` results as one."""
+    return F.struct(
+        F.sum(parts["millionths"]).alias("millionths"),
+        F.sum(parts["decimals"]).alias("decimals"),
+        F.sum(parts["doubles"]).alias("doubles"),
+    )
+
+
 def _decimal_part(total: Column) -> Column:
     """Both exact parts together, null if no reading is in them."""
     units = (total["millionths"].cast("decimal(19,0)") * F.lit(Decimal("0.000001"))).cast(_PART)

@@ -1,6 +1,6 @@
 """Jobs over raw message-queue records: ingest with quarantine, cleaning
-of camera exports, key/value decoding, event-time normalisation, and the
-per-gate mean speed computed end to end from raw records."""
+of camera exports, key/value decoding, event-time normalisation, and traffic
+results computed end to end from a stream of raw records."""
 
 from __future__ import annotations
 
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneshift.functions.time import local_text_to_millis
-from laneshift.plans.traffic import monitor_avg_speed
+from laneshift.session import work_dir
 from laneshift.sources import queue
 from laneshift.sources.tables import read_table
+from laneshift.streaming import feeds
+from laneshift.streaming.jobs import run_to_end, stream_table
 
 # Wall-clock offset of the camera export's local time text.
 EXPORT_UTC_OFFSET = "+08:00"
@@ -71,16 +73,6 @@ def normalize_event_time(feed: DataFrame, order_events: DataFrame) -> DataFrame:
     return from_exports.unionByName(from_orders)
 
 
-def feed_to_avg_speed(feed: DataFrame) -> DataFrame:
-    """Per-gate sliding mean speed from raw traffic records: decode, keep
-    good rows, take broker arrival order, then the gate mean-speed job."""
-    records = _topic(feed, queue.TRAFFIC_TOPIC).withColumn("_arrival", F.unix_micros("broker_ts"))
-    decoded = queue.decode_traffic(records, keep=("_arrival",)).where(F.col("status") == queue.GOOD)
-    # Copies of a record decode identically; the mean-speed job drops them
-    # in the same shuffle that orders rows by arrival.
-    return monitor_avg_speed(decoded, order=["_arrival", "kafka_partition", "kafka_offset"])
-
-
 def traffic_feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return traffic_feed_ingest(read_table(spark, folder, "traffic_feed"))
 
@@ -104,4 +96,28 @@ def normalize_event_time_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_to_avg_speed_job(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_to_avg_speed(read_table(spark, folder, "traffic_feed"))
+    """Sliding mean speed per gate from a stream of raw records, as stored."""
+    base = work_dir(spark, "feed-to-avg-speed")
+    records = stream_table(spark, folder, "traffic_feed")
+    run_to_end(feeds.avg_speed_from_feed(records, f"{base}/out", f"{base}/rejects", f"{base}/checkpoint"))
+    return feeds.read_avg_speed(spark, f"{base}/out")
+
+
+def feed_to_top_speeds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest speeds per gate and window from a stream of raw records, as stored."""
+    base = work_dir(spark, "feed-to-top-speeds")
+    records = stream_table(spark, folder, "traffic_feed")
+    run_to_end(
+        feeds.top_speeds_from_feed(records, f"{base}/out", f"{base}/late", f"{base}/rejects", f"{base}/checkpoint")
+    )
+    return feeds.read_top_speeds(spark, f"{base}/out")
+
+
+def feed_to_speeding_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Speeding alerts from a stream of raw records, as stored."""
+    base = work_dir(spark, "feed-to-speeding-alerts")
+    records, monitors = stream_table(spark, folder, "traffic_feed"), read_table(spark, folder, "monitors")
+    run_to_end(
+        feeds.speeding_alerts_from_feed(records, monitors, f"{base}/alerts", f"{base}/rejects", f"{base}/checkpoint")
+    )
+    return feeds.read_speeding_alerts(spark, f"{base}/alerts")

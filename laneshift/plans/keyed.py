@@ -28,6 +28,8 @@ from laneshift.operators.ordered import (
     segment_hot_keys,
 )
 from laneshift.operators.watermarks import accepted_windows, watermark_before
+from laneshift.session import work_dir
+from laneshift.sinks.files import write_split
 from laneshift.sources.tables import deliveries, read_table
 
 # Python functions of this module run on executors; ship them by value so
@@ -424,7 +426,8 @@ def split_select_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def side_output_job(spark: SparkSession, folder: str) -> DataFrame:
-    return side_output(_passes(spark, folder))
+    """Each branch is written to an output of its own."""
+    return write_split(side_output(_passes(spark, folder)), F.col("branch"), work_dir(spark, "side-output"))
 
 
 def iterate_until_job(spark: SparkSession, folder: str) -> DataFrame:

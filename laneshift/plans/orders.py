@@ -2,147 +2,106 @@
 
 Two readings of "a create must be paid within fifteen minutes":
 
-* :func:`order_timeout_state` - a per-order state machine in arrival
-  order: one open create at a time, closed by a timely pay or timed out by
-  any later row whose time reaches the deadline (or by end of input).
+* :func:`order_timeout_state` - a state machine per order in arrival order:
+  one open create at a time, closed by a timely pay, or timed out as soon as
+  the event time of all orders together has passed its deadline.
 * :func:`order_timeout_pattern` - every create, repeated ones included, is
   paired with the first pay after it in event-time order.
 
-Timeouts are routed to their own output with :func:`split_timeouts`.
+Paid orders and timeouts are written to outputs of their own.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laneshift.operators.lookups import sized
+from laneshift.operators.watermarks import watermark_before
+from laneshift.session import work_dir
+from laneshift.sinks.files import write_split
 from laneshift.sources.tables import deliveries, read_table
 
-# The per-order stream function runs on executors; ship it by value.
+# The per-order function runs on executors; ship it by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAID = "pay ok"
 UNPAID = "15mins unpay"
 TIMEOUT_S = 900
-# Orders with more events than this are folded by streaming sorted rows.
-ORDER_HOT_ROWS = 10_000
 
-_OUT = "struct<create_seq:bigint,msg:string,create_time:bigint,pay_time:bigint>"
+MATCHED = "oid string, create_seq long, msg string, create_time long, pay_time long"
 
 
-def order_timeout_state(
-    order_events: DataFrame, timeout_s: int = TIMEOUT_S, hot_rows: int = ORDER_HOT_ROWS
-) -> DataFrame:
-    """Per order, in arrival order: ``create`` opens a deadline of its time
-    plus ``timeout_s`` unless one is open; a ``pay`` before the deadline
-    closes it as paid; a row at or past the deadline times it out first.
-    Status is compared exactly. One output row per opened create.
-
-    An ordinary order's events are folded with a JVM-side ``aggregate``
-    over its events sorted by ``seq``. Orders with more than ``hot_rows``
-    events are never gathered: their rows are clustered and sorted, and a
-    task streams through them keeping only the open create as state."""
-    rows = deliveries(
-        order_events.select("oid", "seq", "status", "action_time")
-    ).where(F.col("status").isNotNull() & F.col("action_time").isNotNull())
-    raw = order_events.where(F.col("status").isNotNull() & F.col("action_time").isNotNull())
-    hot = sized(
-        raw.groupBy("oid").count().where(F.col("count") > hot_rows).select("oid", F.lit(True).alias("_hot"))
+def timed_order_events(order_events: DataFrame) -> DataFrame:
+    """The columns and rows that count: those with a status and a time."""
+    return order_events.select("oid", "seq", "status", "action_time").where(
+        F.col("status").isNotNull() & F.col("action_time").isNotNull()
     )
-    tagged = rows.join(hot, "oid", "left")
-    cold = tagged.where(F.col("_hot").isNull()).drop("_hot")
-    busy = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
-    return _fold_orders(cold, timeout_s).unionByName(_stream_orders(busy, timeout_s))
 
 
-def _stream_orders(rows: DataFrame, timeout_s: int) -> DataFrame:
-    schema = "oid string, create_seq bigint, msg string, create_time bigint, pay_time bigint"
+def match_orders(events: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
+    """One row per opened create, from events that carry the ``watermark``
+    before them; ``msg`` is null for those still open after the last event.
+
+    Each task runs through its events sorted by order and arrival and
+    remembers a single open create, so an order may have any number of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema(
+            {"oid": pa.string(), "create_seq": pa.int64(), "msg": pa.string(), "create_time": pa.int64(), "pay_time": pa.int64()}
+        )
+        order = opened = None
+        out: list[tuple] = []
+
+        def done(msg: str | None, pay_time: int = 0) -> None:
+            nonlocal opened
+            out.append((order, opened[0], msg, opened[1], pay_time))
+            opened = None
 
-    def run(batches):
-        import pandas as pd
+        def rows() -> pa.RecordBatch:
+            columns = zip(*out, strict=True) if out else [[]] * len(schema)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
-        oid, open_ = None, None
         for batch in batches:
-            out = []
-            for r in batch.itertuples(index=False):
-                if r.oid != oid:
-                    if open_ is not None:
-                        out.append((oid, open_[0], UNPAID, open_[1], 0))
-                    oid, open_ = r.oid, None
-                t = int(r.action_time)
-                if open_ is not None and open_[2] <= t:
-                    out.append((oid, open_[0], UNPAID, open_[1], 0))
-                    open_ = None
-                if r.status == "create" and open_ is None:
-                    open_ = (int(r.seq), t, t + timeout_s)
-                elif r.status == "pay" and open_ is not None and t < open_[2]:
-                    out.append((oid, open_[0], PAID, open_[1], t))
-                    open_ = None
-            yield pd.DataFrame(out, columns=["oid", "create_seq", "msg", "create_time", "pay_time"])
-        if open_ is not None:
-            yield pd.DataFrame(
-                [(oid, open_[0], UNPAID, open_[1], 0)],
-                columns=["oid", "create_seq", "msg", "create_time", "pay_time"],
-            )
-
-    ordered = rows.repartition("oid").sortWithinPartitions("oid", "seq")
-    return ordered.mapInPandas(run, schema)
-
-
-def _fold_orders(rows: DataFrame, timeout_s: int) -> DataFrame:
-    events = rows.groupBy("oid").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "status", "action_time"))).alias("ev")
-    )
-    init = F.struct(
-        F.lit(False).alias("open"),
-        F.lit(None).cast("bigint").alias("cseq"),
-        F.lit(None).cast("bigint").alias("ctime"),
-        F.lit(None).cast("bigint").alias("deadline"),
-        F.array().cast(f"array<{_OUT}>").alias("out"),
+            for oid, seq, status, time, watermark in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if oid != order:
+                    if opened:
+                        done(None)
+                    order = oid
+                if opened and watermark is not None and watermark >= opened[1] + timeout_s:
+                    done(UNPAID)
+                if status == "create":
+                    opened = opened or (seq, time)
+                elif opened and time < opened[1] + timeout_s:
+                    done(PAID, time)
+            yield rows()
+            out.clear()
+        if opened:
+            done(None)
+        yield rows()
+
+    ordered = (
+        events.where(F.col("status").isin("create", "pay"))
+        .select("oid", "seq", "status", "action_time", "watermark")
+        .repartition("oid")
+        .sortWithinPartitions("oid", "seq")
     )
+    return ordered.mapInArrow(run, MATCHED)
 
-    def step(acc, e):
-        timed_out = acc["open"] & (acc["deadline"] <= e["action_time"])
-        out1 = F.when(
-            timed_out,
-            F.concat(acc["out"], F.array(F.struct(
-                acc["cseq"].alias("create_seq"), F.lit(UNPAID).alias("msg"),
-                acc["ctime"].alias("create_time"), F.lit(0).cast("bigint").alias("pay_time"),
-            ))),
-        ).otherwise(acc["out"])
-        open1 = acc["open"] & ~timed_out
-        opens = (e["status"] == "create") & ~open1
-        pays = (e["status"] == "pay") & open1 & (e["action_time"] < acc["deadline"])
-        out2 = F.when(
-            pays,
-            F.concat(out1, F.array(F.struct(
-                acc["cseq"].alias("create_seq"), F.lit(PAID).alias("msg"),
-                acc["ctime"].alias("create_time"), e["action_time"].alias("pay_time"),
-            ))),
-        ).otherwise(out1)
-        return F.struct(
-            (opens | (open1 & ~pays)).alias("open"),
-            F.when(opens, e["seq"]).otherwise(acc["cseq"]).alias("cseq"),
-            F.when(opens, e["action_time"]).otherwise(acc["ctime"]).alias("ctime"),
-            F.when(opens, e["action_time"] + F.lit(timeout_s)).otherwise(acc["deadline"]).alias("deadline"),
-            out2.alias("out"),
-        )
 
-    def finish(acc):
-        return F.when(
-            acc["open"],
-            F.concat(acc["out"], F.array(F.struct(
-                acc["cseq"].alias("create_seq"), F.lit(UNPAID).alias("msg"),
-                acc["ctime"].alias("create_time"), F.lit(0).cast("bigint").alias("pay_time"),
-            ))),
-        ).otherwise(acc["out"])
-
-    folded = events.select("oid", F.explode(F.aggregate("ev", init, step, finish)).alias("r"))
-    return folded.select("oid", "r.create_seq", "r.msg", "r.create_time", "r.pay_time")
+def order_timeout_state(order_events: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
+    """Per order, in arrival order: ``create`` opens a deadline of its time
+    plus ``timeout_s`` unless one is open, and a ``pay`` before the deadline
+    closes it as paid. Before each row, every open create whose deadline is
+    not after the largest time seen so far, of any order and status, times
+    out; so do those open at the end. Status is compared exactly. One output
+    row per opened create."""
+    events = watermark_before(timed_order_events(order_events), "action_time", 0, dedup=True)
+    return match_orders(events, timeout_s).withColumn("msg", F.coalesce("msg", F.lit(UNPAID)))
 
 
 def order_timeout_pattern(order_events: DataFrame, timeout_s: int = TIMEOUT_S) -> DataFrame:
@@ -170,14 +129,15 @@ def order_timeout_pattern(order_events: DataFrame, timeout_s: int = TIMEOUT_S) -
     )
 
 
-def split_timeouts(result: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(paid, timed out): the main output and the timeout side output."""
-    return result.where(F.col("msg") == PAID), result.where(F.col("msg") == UNPAID)
+def _paid_and_unpaid(result: DataFrame, name: str) -> DataFrame:
+    """Write paid orders and timeouts to a folder each and read both back."""
+    paid = F.when(F.col("msg") == PAID, F.lit("paid")).otherwise(F.lit("timeouts"))
+    return write_split(result, paid, work_dir(result.sparkSession, name))
 
 
 def order_timeout_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    return order_timeout_state(read_table(spark, folder, "order_events"))
+    return _paid_and_unpaid(order_timeout_state(read_table(spark, folder, "order_events")), "order-timeout-state")
 
 
 def order_timeout_pattern_job(spark: SparkSession, folder: str) -> DataFrame:
-    return order_timeout_pattern(read_table(spark, folder, "order_events"))
+    return _paid_and_unpaid(order_timeout_pattern(read_table(spark, folder, "order_events")), "order-timeout-pattern")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laneshift.functions.numeric import exact_sum, half_up_mean
+from laneshift.functions.numeric import exact_sum, half_up_mean, merged_sum
 from laneshift.operators import lookups, patterns
 from laneshift.operators.ordered import (
     DEFAULT_HOT_ROWS,
@@ -43,22 +43,35 @@ def monitor_avg_speed(
     rows = passes.select(*cols, "action_time", "monitor_id", "speed").where(
         F.col("action_time").isNotNull()
     )
-    # Rows without a gate or speed still advance the watermark.
     rows = watermark_before(rows, "action_time", delay_ms, order=cols, dedup=True)
+    return _mean_speeds(speed_sums(rows, size_ms, slide_ms))
+
+
+def speed_sums(rows: DataFrame, size_ms: int = 300_000, slide_ms: int = 60_000) -> DataFrame:
+    """Sum (in exact parts) and number of speeds per gate and window that takes
+    them, from rows with their ``watermark``. Rows without a gate or speed are
+    left out here, but have moved the watermark."""
     rows = rows.where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
     win = accepted_windows(rows, "action_time", size_ms, slide_ms)
-    agg = win.groupBy("window_start", "window_end", "monitor_id").agg(
-        exact_sum(F.col("speed")).alias("_sum"), F.count(F.lit(1)).alias("car_cnt")
+    return win.groupBy("window_start", "window_end", "monitor_id").agg(
+        exact_sum(F.col("speed")).alias("speed_sum"), F.count(F.lit(1)).alias("car_cnt")
     )
-    return agg.select(
-        "window_start",
-        "window_end",
-        "monitor_id",
-        half_up_mean(F.col("_sum"), F.col("car_cnt")).alias("avg_speed"),
-        "car_cnt",
+
+
+def merged_mean_speeds(sums: DataFrame) -> DataFrame:
+    """Mean speeds from :func:`speed_sums` of several portions of the rows."""
+    return _mean_speeds(
+        sums.groupBy("window_start", "window_end", "monitor_id").agg(
+            merged_sum(F.col("speed_sum")).alias("speed_sum"), F.sum("car_cnt").alias("car_cnt")
+        )
     )
 
 
+def _mean_speeds(sums: DataFrame) -> DataFrame:
+    mean = half_up_mean(F.col("speed_sum"), F.col("car_cnt")).alias("avg_speed")
+    return sums.select("window_start", "window_end", "monitor_id", mean, "car_cnt")
+
+
 def network_avg_speed(
     passes: DataFrame,
     size_ms: int = 5_000,
@@ -134,20 +147,23 @@ def top_speeds(
     rows = watermark_before(rows, "action_time", delay_ms, dedup=True)
     rows = rows.where(F.col("monitor_id").isNotNull() & F.col("speed").isNotNull())
     win = accepted_windows(rows, "action_time", size_ms, slide_ms, lateness_ms)
+    return best_speeds(win, ["seq"], n).select(
+        "window_start", "window_end", "monitor_id", "rank", "speed", "car_no", "seq", "action_time"
+    )
+
+
+def best_speeds(win: DataFrame, order: list[str], n: int = 2) -> DataFrame:
+    """The first row, by ``order``, for each of the ``n`` highest distinct
+    speeds per gate and window. The best of several portions' best are those
+    of all rows, so results of portions can be merged by calling this again."""
     # One candidate per distinct speed: partial aggregation shrinks hot gates.
     firsts = win.groupBy("window_start", "window_end", "monitor_id", "speed").agg(
-        F.min(F.struct("seq", "car_no", "action_time")).alias("_first")
+        F.min(F.struct(*order, "car_no", "action_time")).alias("_first")
     )
-    ranked = firsts.withColumn(
-        "rank",
-        F.row_number().over(
-            Window.partitionBy("window_start", "monitor_id").orderBy(F.col("speed").desc())
-        ),
-    ).where(F.col("rank") <= n)
+    highest = Window.partitionBy("window_start", "monitor_id").orderBy(F.col("speed").desc())
+    ranked = firsts.withColumn("rank", F.row_number().over(highest)).where(F.col("rank") <= n)
     return ranked.select(
-        "window_start", "window_end", "monitor_id", F.col("rank").cast("int"), "speed",
-        F.col("_first.car_no").alias("car_no"), F.col("_first.seq").alias("seq"),
-        F.col("_first.action_time").alias("action_time"),
+        "window_start", "window_end", "monitor_id", F.col("rank").cast("int"), "speed", "_first.*"
     )
 
 

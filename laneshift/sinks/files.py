@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_balanced(df: DataFrame, path: str, n: int = 8) -> None:
@@ -77,12 +78,10 @@ def read_text_lines(spark, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def write_branches(df: DataFrame, tag: str, paths: dict[str, str]) -> None:
-    """Write each tagged branch of ``df`` to its own Parquet sink, computing
-    ``df`` once (it is persisted for the duration of the writes)."""
-    cached = df.persist()
-    try:
-        for value, path in paths.items():
-            cached.where(F.col(tag) == value).drop(tag).write.mode("append").parquet(path)
-    finally:
-        cached.unpersist()
+def write_split(df: DataFrame, output: Column, path: str) -> DataFrame:
+    """Write each row to the output that ``output`` names, a folder
+    ``output=<name>`` of Parquet files under ``path``, all in one pass. Returns
+    all outputs together, as written."""
+    df.withColumn("output", output).write.partitionBy("output").parquet(path)
+    stored = StructType([*df.schema, StructField("output", StringType())])
+    return df.sparkSession.read.schema(stored).parquet(path).drop("output")

@@ -23,10 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laneshift.functions.numeric import exact_sum, half_up_mean
 from laneshift.functions.text import words
+from laneshift.plans import orders
 from laneshift.plans.dimensions import refreshed_lookup
 from laneshift.sinks import tables, topic
 from laneshift.sources import queue
 from laneshift.sources.tables import SCHEMAS
+from laneshift.streaming.progress import watermark_across_batches
 
 # Stateful stream functions run on executors; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -346,87 +348,52 @@ def rolling_text_stream(
     )
 
 
-ORDER_STATE = "open boolean, create_seq long, create_time long, deadline long"
-ORDER_OUTPUT = "oid string, create_seq long, msg string, create_time long, pay_time long"
-
-
-def _order_step(timeout_s: int, paid: str, unpaid: str):
-    import pandas as pd
-
-    def step(key, batches, state):
-        oid = key[0]
-        out = []
-        if state.hasTimedOut:
-            _, cseq, ctime, _ = state.get
-            out.append((oid, cseq, unpaid, ctime, 0))
-            state.remove()
-        else:
-            rows = pd.concat(list(batches), ignore_index=True)
-            rows = rows.drop_duplicates("seq").sort_values("seq")
-            open_, cseq, ctime, deadline = state.get if state.exists else (False, None, None, None)
-            for r in rows.itertuples(index=False):
-                t = int(r.action_time)
-                if open_ and deadline <= t:
-                    out.append((oid, cseq, unpaid, ctime, 0))
-                    open_ = False
-                if r.status == "create" and not open_:
-                    open_, cseq, ctime, deadline = True, int(r.seq), t, t + timeout_s
-                elif r.status == "pay" and open_ and t < deadline:
-                    out.append((oid, cseq, paid, ctime, t))
-                    open_ = False
-            if open_:
-                state.update((True, cseq, ctime, deadline))
-                # Fire when event time passes the deadline (seconds -> ms).
-                state.setTimeoutTimestamp(deadline * 1000)
-            elif state.exists:
-                state.remove()
-        yield pd.DataFrame(out, columns=["oid", "create_seq", "msg", "create_time", "pay_time"])
-
-    return step
-
-
 def order_timeout_stream(
     order_events: DataFrame,
     paid_path: str,
     timeout_path: str,
+    open_path: str,
     checkpoint: str,
     timeout_s: int = 900,
-    delay: str = "0 seconds",
 ) -> StreamingQuery:
-    """Per-order state machine on a stream of order events (times in
-    seconds): an open create carries an event-time timer at its deadline;
-    a timely pay closes it, otherwise the timer (or a later row past the
-    deadline) times it out. Paid orders and timeouts go to separate
-    tables, each written once per batch id. Events delivered again are
-    dropped however late they come, so the state holds every position seen."""
-    from laneshift.plans.orders import PAID, UNPAID
-
-    events = (
-        order_events.where(F.col("status").isNotNull() & F.col("action_time").isNotNull())
-        .select("oid", "seq", "status", "action_time")
-        .withColumn("event_ts", F.timestamp_seconds("action_time"))
-        .withWatermark("event_ts", delay)
-        .dropDuplicates(["oid", "seq"])
-    )
-    results = events.groupBy("oid").applyInPandasWithState(
-        _order_step(timeout_s, PAID, UNPAID), ORDER_OUTPUT, ORDER_STATE, "append", "EventTimeTimeout"
-    )
+    """:func:`laneshift.plans.orders.order_timeout_state` on a stream of order
+    events that arrive in the order of ``seq``. Paid orders and timeouts go to
+    separate tables, each written once per batch id, wherever batches begin.
+
+    Between batches only open creates are kept, in ``open_path``; those of the
+    last batch are the orders still open (:func:`open_orders`). Events delivered
+    again are dropped however late they come, so the state holds every position seen."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist()
-        tables.append_once(kept.where(F.col("msg") == PAID), batch_id, paid_path)
-        tables.append_once(kept.where(F.col("msg") == UNPAID), batch_id, timeout_path)
-        kept.unpersist()
+        events = watermark_across_batches(batch, batch_id, f"{open_path}/progress", "action_time", 0)
+        if batch_id:
+            events = events.unionByName(
+                open_orders(batch.sparkSession, open_path, batch_id - 1).select(
+                    "oid", F.col("create_seq").alias("seq"), F.lit("create").alias("status"),
+                    F.col("create_time").alias("action_time"), F.lit(None).cast("long").alias("watermark"),
+                )
+            )
+        matched = orders.match_orders(events, timeout_s).persist()
+        matched.where("msg is null").write.mode("overwrite").parquet(f"{open_path}/orders/batch_id={batch_id}")
+        tables.append_once(matched.where(F.col("msg") == orders.PAID), batch_id, paid_path)
+        tables.append_once(matched.where(F.col("msg") == orders.UNPAID), batch_id, timeout_path)
+        matched.unpersist()
 
     return (
-        results.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
+        orders.timed_order_events(order_events)
+        .dropDuplicates(["seq"])
+        .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def open_orders(spark: SparkSession, open_path: str, batch_id: int) -> DataFrame:
+    """The orders still open after a batch of :func:`order_timeout_stream`."""
+    return spark.read.schema(orders.MATCHED).parquet(f"{open_path}/orders/batch_id={batch_id}")
+
+
 RUN_STATE = "times array<long>, orders array<long>, items array<string>, released_until long"
 RUN_OUTPUT = "key string, items array<string>, first_time long, last_time long"
 

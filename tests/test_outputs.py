@@ -194,17 +194,14 @@ def test_cloned_plate_stream_matches_batch(spark, small_dir):
     assert_same_rows(got.select(*want.columns), want)
 
 
-def test_side_output_branches_go_to_their_own_sinks(spark, small_dir):
+def test_side_output_branches_go_to_their_own_sinks(spark):
     from laneshift.plans import keyed
 
-    base = work_dir(spark, "branches")
-    tagged = keyed.side_output(read_table(spark, small_dir, "passes"))
-    files.write_branches(tagged, "branch", {"main": f"{base}/main", "side": f"{base}/side"})
-    main = spark.read.parquet(f"{base}/main")
-    side = spark.read.parquet(f"{base}/side")
-    assert main.where(F.col("seq") % 2 == 0).count() == 0
-    assert side.where(F.col("seq") % 2 == 1).count() == 0
-    assert main.count() + side.count() == tagged.count()
+    path = work_dir(spark, "branches")
+    tagged = keyed.side_output(spark.range(9).withColumnRenamed("id", "seq"))
+    assert_same_rows(files.write_split(tagged, F.col("branch"), path), tagged.toPandas())
+    for name, odd in (("main", 1), ("side", 0)):
+        assert {r["seq"] for r in spark.read.parquet(f"{path}/output={name}").collect()} == set(range(odd, 9, 2))
 
 
 def test_poll_dimension_emits_every_row_per_poll(spark, small_dir):
@@ -235,38 +232,6 @@ def test_rolling_text_stream_writes_running_counts(spark, small_dir):
     assert all(r.hour for r in back.select("hour").distinct().collect())
 
 
-def test_order_timeout_stream_with_timers(spark):
-    """Orders made up for the test, fed in two micro-batches: a timely pay,
-    a late pay, a create timed out by its timer once later events move the
-    watermark, and one still open at the end. The second batch also repeats
-    the create of the order already paid."""
-    from laneshift.plans import orders
-
-    base = work_dir(spark, "order-stream")
-    source = f"{base}/in"
-    schema = "oid string, status string, pay_id string, action_time long, seq long"
-    t0 = 1_772_409_600  # 2026-03-02 00:00 UTC, in seconds
-    first = [("a", "create", None, t0, 1), ("b", "create", None, t0 + 10, 2),
-             ("c", "create", None, t0 + 20, 3), ("a", "pay", "p1", t0 + 500, 4)]
-    second = [first[0], ("b", "pay", "p2", t0 + 950, 5), ("z", "create", None, t0 + 5000, 6),
-              ("z", "pay", "p3", t0 + 5001, 7), ("d", "create", None, t0 + 6000, 8)]
-    paid, timed = f"{base}/paid", f"{base}/timeouts"
-    for rows in (first, second):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-        streams.run_to_end(streams.order_timeout_stream(stream, paid, timed, f"{base}/_ck"))
-    got_paid = sorted((r.oid, r.create_seq, r.pay_time) for r in spark.read.parquet(paid).collect())
-    got_timed = sorted((r.oid, r.create_seq) for r in spark.read.parquet(timed).collect())
-    assert got_paid == [("a", 1, t0 + 500), ("z", 6, t0 + 5001)]
-    # b's pay came after its deadline; b and c time out when the watermark
-    # passes 910 and 920. d is still open: its deadline is past the last event.
-    assert got_timed == [("b", 2), ("c", 3)]
-    batch = orders.order_timeout_state(spark.createDataFrame(first + second, schema))
-    assert {(r.oid, r.create_seq) for r in batch.where("msg = '15mins unpay'").collect()} == {
-        ("b", 2), ("c", 3), ("d", 8)
-    }
-
-
 def test_repeated_failures_stream_matches_batch_before_the_watermark(spark, small_dir):
     """Logins in time order over four micro-batches: every run the stream
     has released (its last attempt behind the final watermark) is one the
