@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laneshift.llm.rows import read_documents, stored
+from laneshift.llm.rows import numbered, read_documents, settled, stored, without_rows
 
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
@@ -163,10 +163,14 @@ def judge_documents(
     )
 
 
-def drop_poor_documents(docs: DataFrame, text: str = "text") -> DataFrame:
+def drop_poor_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that the rules keep, columns unchanged. Each row is judged by itself, whatever its id."""
-    whole = docs.select(F.struct("*").alias("_doc"), F.col(text).alias("text"))
-    return judge_documents(whole, keep=("_doc",)).where("kept").select("_doc.*")
+    rows, number = numbered(docs, doc_id)
+
+    def poor() -> DataFrame:
+        return judge_documents(rows, keep=(number,), text=text).where("NOT kept").select(number)
+
+    return without_rows(rows, settled(docs.sparkSession, "poor-documents", poor), number).select(*docs.columns)
 
 
 def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:

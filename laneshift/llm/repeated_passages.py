@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from laneshift.llm.rows import raw_texts, read_documents, slices, stored
+from laneshift.llm.rows import numbered, raw_texts, read_documents, settled, slices, stored
 from laneshift.llm.words import BETWEEN_SPACES, Words, mix, read_words, window_hashes, word_spans
 
 WINDOW_WORDS = 50
@@ -247,11 +247,13 @@ def _left(text: bytes, spans: list[dict]) -> bytes:
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents without the words that :func:`repeated_passages` finds.
 
-    All rows and columns stay; what is left of a text keeps its white space.
+    All rows and columns stay; what is left of a text keeps its white space. Rows
+    count one by one, also when they share an id; those without an id come last.
     """
+    rows, number = numbered(docs, doc_id)
     name = "_repeated"
-    spans = repeated_passages(docs, doc_id, text, **options).toDF("_id", name)
-    joined = docs.join(spans, F.col(doc_id) == F.col("_id"), "left").drop("_id")
+    spans = settled(docs.sparkSession, "repeated-passages", lambda: repeated_passages(rows, number, text, **options))
+    joined = rows.join(spans.toDF("_id", name), F.col(number) == F.col("_id"), "left").drop("_id")
     return _rewritten(joined, text, name).select(*[F.col("_left").alias(c) if c == text else c for c in docs.columns])
 
 

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
+from laneshift.operators.lookups import sized
 from laneshift.session import work_dir
 
 # Texts are worked on in slices of about this many bytes, so a task's memory
 # does not depend on how many long rows one Arrow batch happens to hold.
 SLICE_BYTES = 8 << 20
+# Largest list of rows to drop, each a number, that every task gets.
+DROPPED_ROWS = 1_000_000
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -72,6 +77,9 @@ def read_documents(spark: SparkSession, folder: str, name: str = "documents") ->
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+_STORED: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a result to the shared work folder and read it back.
 
@@ -79,5 +87,48 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     executor, instead of computing the rows again.
     """
     path = work_dir(df.sparkSession, name)
+    if (paths := _STORED.get()) is not None:
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def settled(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``make`` returns and remove the tables that it stored on the way.
+
+    Shuffle files also go as soon as the table that needed them is written, so
+    a job of many steps takes no more disk than its largest one.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, paths = spark.conf.get(setting), []
+    token = _STORED.set(paths)
+    spark.conf.set(setting, "true")
+    try:
+        rows = make()
+        path = work_dir(spark, name)
+        rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+        _STORED.reset(token)
+        for made in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(made)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def numbered(docs: DataFrame, doc_id: str) -> tuple[DataFrame, str]:
+    """The documents, and a column that gives each row a number of its own.
+
+    That is ``doc_id`` if all ids are whole numbers and differ. Else rows are
+    numbered in the order of their ids, null last, and stored with the numbers."""
+    if isinstance(docs.schema[doc_id].dataType, IntegralType):
+        ids = docs.select(F.col(doc_id).alias("id"))
+        if ids.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty():
+            return docs, doc_id
+    ordered = docs.orderBy(F.asc_nulls_last(doc_id)).withColumn("_row", F.monotonically_increasing_id())
+    return stored(ordered, "documents"), "_row"
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame, number: str) -> DataFrame:
+    """The documents whose ``number`` is not in ``dropped``. Only a long list moves the documents to other tasks."""
+    return docs.join(sized(dropped, DROPPED_ROWS), number, "left_anti")

@@ -19,6 +19,7 @@ where their differences from the hub leave room for similarity.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from laneshift.llm.graph import components
-from laneshift.llm.rows import raw_texts, read_documents, slices, stored
+from laneshift.llm.rows import numbered, raw_texts, read_documents, settled, slices, stored, without_rows
 from laneshift.llm.words import BETWEEN_SPACES, Words, mix, read_words, window_hashes
 
 SHINGLE_WORDS = 4
@@ -37,6 +38,8 @@ LEAST_PERCENT = 85
 BAND_RATIO = 1.25
 # Parts of a group; signatures leave one of them out.
 PARTS = 4
+# Slices of the signatures that are compared one after another to find near duplicates.
+SLICES = 3
 
 
 def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
@@ -129,8 +132,8 @@ def _per_document(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
 
 
-def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """signature and set_id; a task states each distinct set once."""
+def _signature_rows(docs: DataFrame, width: int, percent: int, n_slices: int, number: int) -> DataFrame:
+    """signature and set_id, for one of so many slices of all signatures; a task states each distinct set once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures, seen = _Signatures(percent), set()
@@ -145,9 +148,10 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
                             seen.add(x)
                             new.append(i)
                     if new:
-                        number, found = signatures([sets[i] for i in new])
+                        owner, found = signatures([sets[i] for i in new])
+                        here = found % np.uint64(n_slices) == number
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(found.view(np.int64)), pa.array(ids[new][number].view(np.int64))],
+                            [pa.array(found[here].view(np.int64)), pa.array(ids[new][owner[here]].view(np.int64))],
                             names=["signature", "set_id"],
                         )
 
@@ -167,14 +171,17 @@ def _contents(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("set_id", "text").mapInArrow(run, "set_id long, elements array<int>")
 
 
-def _hub_pairs(rows: DataFrame) -> DataFrame:
+def _shared_signatures(rows: DataFrame) -> DataFrame:
+    """The rows whose signature other sets have too, and how many have it."""
+    by_signature = Window.partitionBy("signature")
+    return stored(rows.withColumn("others", F.count("*").over(by_signature) - 1).where("others > 0"), "signatures")
+
+
+def _hub_pairs(shared: DataFrame) -> DataFrame:
     """Pairs of each set with the most central one (a) that a signature brings it to.
 
     Central are sets that share their signatures with many others: among edits
     of one text the text itself, or what comes closest to it."""
-    by_signature = Window.partitionBy("signature")
-    shared = rows.withColumn("others", F.count("*").over(by_signature) - 1).where("others > 0")
-    shared = stored(shared, "signatures")
     central = shared.groupBy("set_id").agg(F.struct(F.sum("others").alias("n"), "set_id").alias("rank"))
     hubs = shared.join(central, "set_id").groupBy("signature").agg(F.max("rank")["set_id"].alias("a"))
     pairs = shared.join(hubs, "signature").where("a <> set_id").select("a", F.col("set_id").alias("b"))
@@ -238,6 +245,7 @@ def similar_groups(
     text: str = "text",
     width: int = SHINGLE_WORDS,
     percent: int = LEAST_PERCENT,
+    slices: int = 1,
 ) -> DataFrame:
     """Group documents that are linked by similarity, directly or through others.
 
@@ -251,11 +259,15 @@ def similar_groups(
 
     Sets are told apart by 64-bit hashes. No pair of similar texts is missed as
     a candidate, and every link is verified on the sets themselves.
+
+    Signatures take the most room. They can be worked through in ``slices``,
+    which takes less room at a time and makes them anew for each slice.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
     documents = stored(_per_document(docs, width), "sets")
 
-    pairs = _hub_pairs(_signature_rows(docs, width, percent).repartition("signature").distinct())
+    parts = (_signature_rows(docs, width, percent, slices, i).repartition("signature").distinct() for i in range(slices))
+    pairs = _hub_pairs(reduce(DataFrame.unionByName, map(_shared_signatures, parts)))
     sets = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     chosen = documents.join(sets, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     contents = stored(_contents(docs.join(chosen, "doc_id"), width).dropDuplicates(["set_id"]), "contents")
@@ -276,20 +288,20 @@ def similar_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", slices: int = SLICES, **options
+) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones.
 
     Rows count one by one, also when they share an id; those without an id come last.
     """
-    rows = stored(docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row")), "documents")
-    own_id = F.col("_doc").getField(doc_id)
-    groups = similar_groups(rows.select("_row", F.col("_doc").getField(text).alias("text")), "_row", "text", **options)
-    placed = groups.select(F.col("doc_id").alias("_row"), "component_id").join(
-        rows.select("_row", F.struct(own_id.isNull().alias("none"), own_id.alias("id"), "_row").alias("place")), "_row"
-    )
-    first = placed.groupBy("component_id").agg(F.min("place")["_row"].alias("kept"), F.count("*").alias("n")).where("n > 1")
-    dropped = placed.join(first, "component_id").where("_row <> kept").select("_row")
-    return rows.join(dropped, "_row", "left_anti").select("_doc.*")
+    rows, number = numbered(docs, doc_id)
+
+    def repeated() -> DataFrame:
+        groups = similar_groups(rows, number, text, slices=slices, **options)
+        return groups.where("component_id <> doc_id").select(F.col("doc_id").alias(number))
+
+    return without_rows(rows, settled(docs.sparkSession, "repeated-documents", repeated), number).select(*docs.columns)
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
