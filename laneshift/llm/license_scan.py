@@ -29,17 +29,22 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-# Notices by which works state their license.
+# Notices by which works state their license, and passages of the licenses themselves.
 TEMPLATES = {
     "apache": (
         "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at. "
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is "
+        "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer",
     ),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0",),
+    "cc-by-sa": ("Licensed under CC BY-SA 4.0",),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3",
         "it under the terms of the GNU General Public License as published by the Free Software Foundation",
@@ -48,8 +53,17 @@ TEMPLATES = {
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial "
+        "portions of the Software",
+    ),
+    "mozilla": (
+        "Licensed under the Mozilla Public License, Version 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at",
     ),
 }
+# Words that tell licenses apart. Where a template has its license's word, a block must have it too.
+NAMES = {"apache": "apache", "cc-by-nc": "nc", "cc-by-sa": "sa", "gpl": "gnu", "mit": "mit", "mozilla": "mozilla"}
 LEAST_CONTAINED = 0.8
 
 
@@ -77,7 +91,14 @@ def word_frequencies(docs: DataFrame, vocabulary: np.ndarray, text: str = "text"
 class LicenseFinder:
     """Finds phrases, and blocks that contain enough of a template."""
 
-    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, tuple[str, ...]], frequency: Mapping[int, int], least: float):
+    def __init__(
+        self,
+        phrases: Mapping[str, str],
+        templates: Mapping[str, tuple[str, ...]],
+        names: Mapping[str, str],
+        frequency: Mapping[int, int],
+        least: float,
+    ):
         self.phrases: dict[int, dict[int, tuple[bytes, str]]] = {}
         for (phrase, label), words in zip(phrases.items(), _first_words(list(phrases)), strict=True):
             n = len(words.hashes)
@@ -86,15 +107,19 @@ class LicenseFinder:
         named = [(label, t) for label, texts in templates.items() for t in texts]
         for (label, _), words in zip(named, _first_words([t for _, t in named]), strict=True):
             order = sorted(set(words.hashes.tolist()), key=lambda w: (frequency.get(w, 0), w))
-            self.templates.append((label, order, math.ceil(least * len(order) - 1e-9), len(words.hashes)))
-        self.vocabulary = np.unique(np.array([w for _, order, _, _ in self.templates for w in order], np.uint64))
+            name = int(_first_words([names[label]])[0].hashes[0]) if label in names else None
+            name = name if name in order else None
+            self.templates.append((label, name, order, math.ceil(least * len(order) - 1e-9), len(words.hashes)))
+        self.vocabulary = np.unique(np.array([w for _, _, order, _, _ in self.templates for w in order], np.uint64))
         self.possible = np.zeros(1 << 16, bool)
         self.possible[(self.vocabulary & np.uint64(0xFFFF)).astype(int)] = True
 
     def _blocks(self, places: dict[int, np.ndarray], n: int) -> list[dict]:
         """Blocks twice as long as the template, each overlapping the next by half."""
         found = []
-        for label, order, need, length in self.templates:
+        for label, name, order, need, length in self.templates:
+            if name is not None and name not in places:
+                continue
             prefix = [places[w] for w in order[: len(order) - need + 1] if w in places]
             if not prefix:
                 continue
@@ -103,6 +128,8 @@ class LicenseFinder:
                 first, past = block * length, min(n, (block + 2) * length)
                 if past - first < need:
                     continue
+                if name is not None and not ((places[name] >= first) & (places[name] < past)).any():
+                    continue
                 held, hits = 0, []
                 for i, w in enumerate(order):
                     if held + len(order) - i < need:
@@ -148,6 +175,7 @@ def scan_licenses(
     text: str = "text",
     phrases: Mapping[str, str] = PHRASES,
     templates: Mapping[str, tuple[str, ...]] = TEMPLATES,
+    names: Mapping[str, str] = NAMES,
     least: float = LEAST_CONTAINED,
     name: str = "licenses",
 ) -> DataFrame:
@@ -155,16 +183,17 @@ def scan_licenses(
 
     Its fields: ``n_words``; ``phrases``, every place where the words of a
     phrase stand one after another (label and first word); ``blocks``, blocks
-    that contain at least ``least`` of a template's distinct words (label,
-    first word, share contained). Words are of letters, digits and non-ASCII
+    that contain at least ``least`` of a template's distinct words, and the
+    license's name from ``names`` if the template has it (label, first word,
+    share contained). Words are of letters, digits and non-ASCII
     characters, with A to Z in lower case.
 
     A null or empty text has no words and names nothing. All other columns
     stay; one called ``name`` is replaced.
     """
     docs = docs.drop(name)
-    start = LicenseFinder(phrases, templates, {}, least)
-    finder = LicenseFinder(phrases, templates, word_frequencies(docs, start.vocabulary, text), least)
+    start = LicenseFinder(phrases, templates, names, {}, least)
+    finder = LicenseFinder(phrases, templates, names, word_frequencies(docs, start.vocabulary, text), least)
     place = [("label", pa.string()), ("first", pa.int64())]
     types = [pa.int64(), pa.list_(pa.struct(place)), pa.list_(pa.struct([*place, ("contained", pa.float64())]))]
     fields = "_n long, _phrases array<struct<label:string,first:long>>, _blocks array<struct<label:string,first:long,contained:double>>"

@@ -104,6 +104,22 @@ def test_license_phrases_and_notices(docs, empty):
     assert license_scan.scan_licenses(empty).collect() == []
 
 
+def test_notices_name_the_right_license(spark):
+    texts = {
+        "licensed under CC BY 4.0": set(),
+        "released under the Apache License": set(),
+        "The suspect was released under the condition that his license be revoked": set(),
+        "Licensed under the Mozilla Public License, Version 2.0": {"mozilla"},
+        "It is licensed under CC BY-NC 4.0 by its authors": {"cc-by-nc"},
+        "Released under the MIT License.": {"mit"},
+        "Licensed under the Apache License, Version 2.0 (the \"License\")": {"apache"},
+        "The above copyright notice and this permission notice shall be included in all copies of the Software": {"mit"},
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r["text"]: {b["label"] for b in r["licenses"]["blocks"]} for r in license_scan.scan_licenses(docs).collect()}
+    assert found == texts
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (2, 50)])
 def test_groups_of_similar_texts(docs, empty, width, percent):
     sets = {}
