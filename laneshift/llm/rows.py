@@ -99,17 +99,23 @@ def settled(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> Da
     Shuffle files also go as soon as the table that needed them is written, so
     a job of many steps takes no more disk than its largest one.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before, paths = spark.conf.get(setting), []
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        # Long texts fill memory on both sides when tasks hand many of them to Python at once.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    }
+    before, paths = {k: spark.conf.get(k) for k in settings}, []
     token = _STORED.set(paths)
-    spark.conf.set(setting, "true")
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         rows = make()
         path = work_dir(spark, name)
         rows.write.parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
     finally:
-        spark.conf.set(setting, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
         _STORED.reset(token)
         for made in paths:
             folder = spark._jvm.org.apache.hadoop.fs.Path(made)
