@@ -26,6 +26,9 @@ CLONED_PLATE_MSG = "涉嫌套牌"
 # Area name given when an area id has no entry.
 AREA_MISS = "not find..."
 DEFAULT_LIMIT = 60
+# A driver is dangerous after so many reckless passes in less than this time.
+RUN_PASSES = 3
+RUN_MS = 30_000
 
 
 def monitor_avg_speed(
@@ -205,29 +208,25 @@ def watchlist_trace(passes: DataFrame, watchlist: DataFrame) -> DataFrame:
     return deliveries(lookups.semi_join(passes, plates, ["car_no"]))
 
 
-def dangerous_driver(
-    passes: DataFrame,
-    monitors: DataFrame,
-    factor: float = 1.2,
-    within_ms: int = 30_000,
-    min_len: int = 3,
-    default_limit: int = DEFAULT_LIMIT,
+def reckless_passes(
+    passes: DataFrame, monitors: DataFrame, factor: float = 1.2, default_limit: int = DEFAULT_LIMIT
 ) -> DataFrame:
-    """Every run of ``min_len`` or more consecutive qualifying passes of one
-    car (speed above ``factor`` times the gate limit) spanning under
-    ``within_ms`` of event time."""
+    """Deliveries of known vehicles above ``factor`` times the gate limit;
+    unknown gates and null limits count as ``default_limit``."""
     rows = passes.select("seq", "car_no", "monitor_id", "speed", "action_time").where(
         F.col("car_no").isNotNull() & F.col("speed").isNotNull() & F.col("action_time").isNotNull()
     )
     limits = monitors.select("monitor_id", "limit_speed").dropDuplicates(["monitor_id"])
-    rows = lookups.join_dimension(rows, limits, ["monitor_id"], "left").withColumn(
-        "limit_speed", F.coalesce(F.col("limit_speed"), F.lit(default_limit))
-    )
-    qualifying = deliveries(
-        rows.where(F.col("speed") > F.col("limit_speed").cast("double") * F.lit(factor))
-    )
+    limit = F.coalesce(F.col("limit_speed"), F.lit(default_limit)).cast("double")
+    fast = lookups.join_dimension(rows, limits, ["monitor_id"], "left").where(F.col("speed") > limit * F.lit(factor))
+    return deliveries(fast.select(*rows.columns))
+
+
+def reckless_runs(reckless: DataFrame, within_ms: int = RUN_MS, min_len: int = RUN_PASSES) -> DataFrame:
+    """Every run of ``min_len`` or more consecutive :func:`reckless_passes` of
+    one car spanning under ``within_ms`` of event time."""
     runs = patterns.runs_within(
-        qualifying,
+        reckless,
         keys=["car_no"],
         time_col="action_time",
         within_ms=within_ms,
@@ -246,6 +245,12 @@ def dangerous_driver(
     )
 
 
+def dangerous_driver(passes: DataFrame, monitors: DataFrame) -> DataFrame:
+    """Every run of three or more passes of one car in a row, each faster than
+    1.2 times the gate limit, within 30 s of event time."""
+    return reckless_runs(reckless_passes(passes, monitors))
+
+
 def speeding_by_area(
     passes: DataFrame, monitors: DataFrame, areas: DataFrame, hour_ms: int = 3_600_000
 ) -> DataFrame:

@@ -67,3 +67,9 @@ def append_once(batch: DataFrame, batch_id: int, path: str) -> None:
     if batch.isEmpty():
         return
     batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def remove_batch(spark: SparkSession, batch_id: int, path: str) -> None:
+    """Delete the partition folder of a batch that the caller wrote."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id={batch_id}")
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -488,54 +488,3 @@ def repeated_failures_stream(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def dangerous_driver_stream(
-    passes: DataFrame,
-    monitors: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    factor: float = 1.2,
-    within_ms: int = 30_000,
-    default_limit: int = 60,
-    delay: str = "0 seconds",
-) -> StreamingQuery:
-    """Dangerous-driver runs on a pass stream: passes are joined to the
-    gate table (a static dimension, broadcast when its size allows), those
-    above ``factor`` times the limit are buffered per plate until the
-    watermark passes them, and every run of three or more within
-    ``within_ms`` is appended to a Parquet table."""
-    from laneshift.operators.lookups import sized
-
-    limits = sized(monitors.select("monitor_id", "limit_speed").dropDuplicates(["monitor_id"]))
-    rows = passes.where(
-        F.col("car_no").isNotNull() & F.col("speed").isNotNull() & F.col("action_time").isNotNull()
-    ).join(limits, "monitor_id", "left")
-    limit = F.coalesce(F.col("limit_speed"), F.lit(default_limit)).cast("double")
-    fast = rows.where(F.col("speed") > limit * F.lit(factor)).select(
-        F.col("car_no").alias("key"),
-        F.col("action_time").alias("t"),
-        F.col("seq").alias("o"),
-        F.to_json(F.struct("seq", "monitor_id", "speed")).alias("item"),
-        F.timestamp_millis("action_time").alias("event_ts"),
-    )
-    runs = runs_within_stream(fast.withWatermark("event_ts", delay), within_ms, 3)
-    parsed = F.transform("items", lambda i: F.from_json(i, "seq long, monitor_id string, speed double"))
-    out = runs.withColumn("_run", parsed).select(
-        F.col("key").alias("car_no"),
-        F.col("_run")[0]["seq"].alias("first_seq"),
-        F.element_at("_run", -1)["seq"].alias("last_seq"),
-        F.size("_run").alias("pass_cnt"),
-        "first_time",
-        "last_time",
-        F.transform("_run", lambda e: e["monitor_id"]).alias("monitors"),
-        F.transform("_run", lambda e: e["speed"]).alias("speeds"),
-    )
-    return (
-        out.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )

@@ -13,12 +13,19 @@ left, not its own traces, so it gives the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneshift.operators.watermarks import watermark_before
 
 
+def latest_time(spark: SparkSession, batch_id: int, progress_path: str) -> int | None:
+    """Largest event time up to the end of a batch; none before the first."""
+    if batch_id < 0:
+        return None
+    return spark.read.schema("latest long").parquet(f"{progress_path}/batch_id={batch_id}").first()["latest"]
+
+
 def watermark_across_batches(
     batch: DataFrame,
     batch_id: int,
@@ -31,9 +38,7 @@ def watermark_across_batches(
     of a stream whose earlier batches were given to this function with the
     same ``progress_path``."""
     spark = batch.sparkSession
-    earlier = None
-    if batch_id > 0:
-        earlier = spark.read.schema("latest long").parquet(f"{progress_path}/batch_id={batch_id - 1}").first()["latest"]
+    earlier = latest_time(spark, batch_id - 1, progress_path)
     own = batch.agg(F.max(ts_col)).first()[0]
     latest = max((t for t in (earlier, own) if t is not None), default=None)
     spark.range(1).select(F.lit(latest).cast("long").alias("latest")).write.mode("overwrite").parquet(

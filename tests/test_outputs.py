@@ -255,26 +255,3 @@ def test_repeated_failures_stream_matches_batch_before_the_watermark(spark, smal
     cutoff = int(got["last_time"].max())
     want = logins.repeated_failures(rows).where(F.col("last_time") <= cutoff).toPandas()
     assert_same_rows(spark.read.parquet(out).select(*want.columns), want)
-
-
-def test_dangerous_driver_stream_matches_batch_before_the_watermark(spark, small_dir):
-    from laneshift.plans import traffic
-
-    base = work_dir(spark, "dangerous-stream")
-    source, out, checkpoint = f"{base}/in", f"{base}/out", f"{base}/_ck"
-    passes = read_table(spark, small_dir, "passes").where(F.col("action_time").isNotNull())
-    lo, hi = passes.agg(F.min("action_time"), F.max("action_time")).first()
-    width = (hi - lo) // 4 + 1
-    chunked = passes.withColumn("_chunk", ((F.col("action_time") - lo) / width).cast("int"))
-    from laneshift.sources.tables import SCHEMAS
-
-    for c in range(4):
-        chunked.where(F.col("_chunk") == c).drop("_chunk").coalesce(1).write.mode("append").parquet(source)
-    stream = spark.readStream.schema(SCHEMAS["passes"]).option("maxFilesPerTrigger", 1).parquet(source)
-    monitors = read_table(spark, small_dir, "monitors")
-    streams.run_to_end(streams.dangerous_driver_stream(stream, monitors, out, checkpoint))
-    got = spark.read.parquet(out)
-    cutoff = got.agg(F.max("last_time")).first()[0]
-    assert cutoff is not None
-    want = traffic.dangerous_driver(passes, monitors).where(F.col("last_time") <= cutoff).toPandas()
-    assert_same_rows(got.select(*want.columns), want)
