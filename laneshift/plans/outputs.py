@@ -8,7 +8,7 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneshift.operators.ordered import DEFAULT_HOT_ROWS, running_count, segment_hot_keys
@@ -16,6 +16,7 @@ from laneshift.functions.text import words
 from laneshift.plans.text import keyed_reduce
 from laneshift.session import work_dir
 from laneshift.sinks import files, stores, tables, topic
+from laneshift.sinks.lines import LineFiles
 from laneshift.sources import queue
 from laneshift.sources.tables import read_table
 from laneshift.streaming import jobs as streams
@@ -119,20 +120,24 @@ def kv_write_through_job(spark: SparkSession, folder: str, client_factory=None)
     return occurrences.select("seq", F.col("pos").cast("int"), "word")
 
 
+def running_word_counts(text_lines: DataFrame, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``word - count`` for every word as it occurs, counted up to there."""
+    occurrences = text_lines.select("seq", F.posexplode(words(F.col("line"))).alias("pos", "word"))
+    counts = running_count(segment_hot_keys(occurrences, ["word"], "seq", hot_rows), ["seq", "pos"], "cnt")
+    return counts.select(F.concat_ws(" - ", "word", "cnt").alias("line"))
+
+
 def partition_writer_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Word counts through a user-defined writer: each task opens one
-    connection, writes ``word - count`` lines and closes it. Returns the
-    last line written per word."""
-    store = work_dir(spark, "partition_writer")
-    factory = stores.log_store_factory(store)
-    counts = keyed_reduce(read_table(spark, folder, "text_lines"))
-    stores.write_partitions(counts, factory, lambda c, r: c.write_line(f"{r['word']} - {r['cnt']}"))
-    lines = stores.read_log_store(spark, store).where(F.col("op") == "line")
-    parsed = lines.select(
-        F.regexp_extract("value", r"^(.*) - ([0-9]+)$", 1).alias("word"), F.col("value").alias("line"), "t", "n"
-    )
-    last = Window.partitionBy("word").orderBy(F.col("t").desc(), F.col("n").desc())
-    return parsed.withColumn("_r", F.row_number().over(last)).where(F.col("_r") == 1).select("word", "line")
+    """Running word counts through a user-defined writer that opens one
+    connection per task. Returns the last line written per word."""
+    path = work_dir(spark, "partition_writer")
+    spark.dataSource.register(LineFiles)
+    lines = running_word_counts(read_table(spark, folder, "text_lines"))
+    lines.write.format("line_files").mode("append").save(path)
+    written = spark.read.text(path)
+    count = F.substring_index("value", " - ", -1).cast("long")
+    word = F.regexp_replace("value", r" - [0-9]+\z", "")
+    return written.groupBy(word.alias("word")).agg(F.max_by("value", count).alias("line"))
 
 
 def resumable_count_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,9 +51,6 @@ class LogStoreClient:
     def set(self, key: str, value: str) -> None:
         self._write({"op": "set", "key": key, "field": None, "value": value})
 
-    def write_line(self, text: str) -> None:
-        self._write({"op": "line", "key": None, "field": None, "value": text})
-
     def _write(self, record: dict) -> None:
         record["t"] = time.time_ns()
         record["n"] = self.written

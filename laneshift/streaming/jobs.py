@@ -488,3 +488,36 @@ def repeated_failures_stream(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def window_join_stream(
+    passes: DataFrame, owners: DataFrame, out_path: str, checkpoint: str, size: str = "10 seconds", delay: str = "25 hours"
+) -> StreamingQuery:
+    """:func:`laneshift.plans.dimensions.window_join` on two streams.
+
+    A row waits for its match on the other stream until the event times of both
+    are ``delay`` past its window; then its state is released. Passes delivered
+    again within that time are counted once."""
+    left = (
+        passes.where(F.col("car_no").isNotNull() & F.col("action_time").isNotNull())
+        .select(F.col("seq").alias("pass_seq"), "car_no", F.timestamp_millis("action_time").alias("passed_at"))
+        .withWatermark("passed_at", delay)
+        .dropDuplicatesWithinWatermark(["pass_seq"])
+        .select("pass_seq", "car_no", F.window("passed_at", size).alias("window"))
+    )
+    right = (
+        owners.where(F.col("car_no").isNotNull())
+        .select(F.col("seq").alias("owner_seq"), "car_no", "owner_name", F.timestamp_millis("changed_at").alias("owned_at"))
+        .withWatermark("owned_at", delay)
+        .select("owner_seq", "car_no", "owner_name", F.window("owned_at", size).alias("window"))
+    )
+    start = F.unix_millis("window.start").alias("window_start")
+    joined = left.join(right, ["car_no", "window"]).select("pass_seq", "owner_seq", "car_no", start, "owner_name")
+    return (
+        joined.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
