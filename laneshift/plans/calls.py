@@ -7,7 +7,7 @@ log carries no arrival order, so no row is ever late here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laneshift.functions.time import window_start
@@ -134,6 +134,49 @@ def rename_add_columns(calls: DataFrame) -> DataFrame:
     return renamed.withColumn("g", F.concat("a", "b"))
 
 
+def station_peak_load(calls: DataFrame, slot_ms: int = 3_600_000) -> DataFrame:
+    """Per station the most successful calls that ran at once, since when and for
+    how long, and how long it was busy at all. A call runs from its start until
+    just before its end.
+
+    The number of running calls changes where calls start or end. These changes
+    are added up within time slots, and each slot takes over the calls still
+    running from the slots before it, so a busy station is spread over its slots."""
+    runs = distinct_rows(calls).where("call_time IS NOT NULL AND duration > 0")
+    ends = F.array(
+        F.struct(F.col("call_time").alias("t"), F.lit(1).alias("change"), F.lit(1).alias("started")),
+        F.struct((F.col("call_time") + F.col("duration") * 1000).alias("t"), F.lit(-1).alias("change"), F.lit(0).alias("started")),
+    )
+    changes = (
+        runs.select("sid", F.inline(ends))
+        .groupBy("sid", F.floor(F.col("t") / slot_ms).alias("slot"), "t")
+        .agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
+    )
+    slots = Window.partitionBy("sid").orderBy("slot")
+    around = changes.groupBy("sid", "slot").agg(F.sum("change").alias("change"), F.min("t").alias("t")).select(
+        "sid", "slot", (F.sum("change").over(slots) - F.col("change")).alias("before"), F.lead("t").over(slots).alias("after")
+    )
+    within = Window.partitionBy("sid", "slot").orderBy("t")
+    until = F.coalesce(F.lead("t").over(within), "after", "t")
+    levels = changes.join(around, ["sid", "slot"]).select(
+        "sid", "t", "started", (F.col("before") + F.sum("change").over(within)).alias("running"), (until - F.col("t")).alias("ms")
+    )
+    by_level = levels.groupBy("sid", "running").agg(
+        F.min("t").alias("since"), F.sum("ms").alias("ms"), F.sum("started").alias("started")
+    )
+    return by_level.groupBy("sid").agg(
+        F.sum("started").alias("call_cnt"),
+        F.max("running").alias("peak_cnt"),
+        F.max_by("since", "running").alias("peak_start"),
+        F.max_by("ms", "running").alias("peak_ms"),
+        F.sum(F.when(F.col("running") > 0, F.col("ms")).otherwise(0)).alias("busy_ms"),
+    )
+
+
+def station_peak_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    return station_peak_load(read_table(spark, folder, "calls"))
+
+
 def station_calls_tumbling_job(spark: SparkSession, folder: str) -> DataFrame:
     return station_calls_tumbling(read_table(spark, folder, "calls"))
 
