@@ -19,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from laneshift.llm.rows import KEPT
+
 # Distinct pieces that a worker remembers, and the longest one, in bytes.
 REMEMBERED = 700_000
 LONGEST = 48
@@ -148,6 +150,9 @@ def encoder(path: str, value: Callable[[list[int]], object]) -> PieceEncoder:
     return PieceEncoder(path, value)
 
 
+KEPT.append(encoder.cache_clear)
+
+
 def ids_as_bytes(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
     return np.array(ids, "<u4").tobytes()

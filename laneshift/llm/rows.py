@@ -19,6 +19,17 @@ from laneshift.session import work_dir
 SLICE_BYTES = 8 << 20
 # Largest list of rows to drop, each a number, that every task gets.
 DROPPED_ROWS = 1_000_000
+# Functions that free what a Python worker keeps from task to task.
+KEPT: list[Callable[[], None]] = []
+
+
+def let_go() -> None:
+    """Free what earlier tasks left in this Python worker, for steps that need the room.
+
+    Spark hands workers on from one step to the next, with all they hold."""
+    for free in KEPT:
+        free()
+    pa.default_memory_pool().release_unused()
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

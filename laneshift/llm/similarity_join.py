@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from laneshift.llm.graph import components
-from laneshift.llm.rows import numbered, raw_texts, read_documents, settled, slices, stored, without_rows
+from laneshift.llm.rows import let_go, numbered, raw_texts, read_documents, settled, slices, stored, without_rows
 from laneshift.llm.words import BETWEEN_SPACES, Words, mix, read_words, window_hashes
 
 SHINGLE_WORDS = 4
@@ -123,6 +123,7 @@ def _per_document(docs: DataFrame, width: int) -> DataFrame:
     """doc_id, n_shingles and the id of the shingle set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = [x for w in read_words(raw_texts(part["text"]), BETWEEN_SPACES) for x in shingle_sets(w, width)]
@@ -136,6 +137,7 @@ def _signature_rows(docs: DataFrame, width: int, percent: int, n_slices: int, nu
     """signature and set_id, for one of so many slices of all signatures; a task states each distinct set once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         signatures, seen = _Signatures(percent), set()
         for batch in batches:
             for part in slices(batch, "text"):
@@ -162,6 +164,7 @@ def _contents(docs: DataFrame, width: int) -> DataFrame:
     """set_id and the first 32 bits of its elements, which is enough to count what two sets share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()
         for batch in batches:
             for part in slices(batch, "text", 1 << 20):
                 sets = [x for w in read_words(raw_texts(part["text"]), BETWEEN_SPACES) for x in shingle_sets(w, width)]
