@@ -34,14 +34,27 @@ from laneshift.streaming.progress import watermark_across_batches
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Input that one micro-batch takes. A batch has a fixed cost, so batches are cut
+# by what they hold: small files go together, and the checkpoint still advances
+# at regular intervals.
+BATCH_BYTES = 128 << 20
+
+
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stored table read as a stream of its Parquet files. ``folder/name``
-    may be a directory of files or a single ``name.parquet`` file."""
+    may be a directory of files or a single ``name.parquet`` file. A
+    micro-batch takes all new files unless one of the limits is given."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     # A glob keeps a single-file table readable by the file stream source.
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
@@ -83,13 +96,14 @@ def resumable_word_count(
 
 
 def watch_text_folder(
-    spark: SparkSession, folder: str, out_path: str, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, folder: str, out_path: str, checkpoint: str, bytes_per_trigger: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Read every new text file appearing in ``folder`` (one row per
     line) into a Parquet table; the checkpoint remembers files already
-    read, so a restart never reads one twice."""
+    read, so a restart never reads one twice. A micro-batch takes new files
+    of ``bytes_per_trigger`` together, at least one."""
     lines = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger)
         .option("lineSep", "\n")
         .text(folder)
     )

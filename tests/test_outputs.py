@@ -130,6 +130,23 @@ def test_word_count_resumes_mid_stream(spark, small_dir):
     assert_same_rows(got, text.keyed_reduce(read_table(spark, small_dir, "text_lines")).toPandas())
 
 
+def _batches(query):
+    return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+
+def test_watched_folder_reads_small_files_together(spark, tmp_path):
+    watched = tmp_path / "watched"
+    watched.mkdir()
+    for i in range(5):
+        (watched / f"{i}.txt").write_text(f"first {i}\nsecond {i}\n")
+    want = sorted(f"{word} {i}" for i in range(5) for word in ("first", "second"))
+    for name, options, batches in (("together", {}, 1), ("apart", {"bytes_per_trigger": 1}, 5)):
+        out, checkpoint = f"{tmp_path}/{name}", f"{tmp_path}/{name}-checkpoint"
+        query = streams.run_to_end(streams.watch_text_folder(spark, str(watched), out, checkpoint, **options))
+        assert _batches(query) == batches
+        assert sorted(r.value for r in spark.read.parquet(out).collect()) == want
+
+
 def test_upsert_skips_replayed_batch(spark):
     path = work_dir(spark, "upsert-test")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
