@@ -146,7 +146,7 @@ def resumable_count_job(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "resumable_count")
     table, checkpoint = f"{base}/table", f"{base}/_checkpoint"
     for _ in range(2):
-        lines = streams.stream_table(spark, folder, "text_lines", max_files_per_trigger=1)
+        lines = streams.stream_table(spark, folder, "text_lines", max_bytes_per_trigger=streams.BATCH_BYTES)
         streams.run_to_end(streams.resumable_word_count(lines, table, checkpoint))
     return tables.read_latest(spark, table, "word string, cnt long")
 

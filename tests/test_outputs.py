@@ -147,6 +147,16 @@ def test_watched_folder_reads_small_files_together(spark, tmp_path):
         assert sorted(r.value for r in spark.read.parquet(out).collect()) == want
 
 
+@pytest.mark.parametrize(("job", "table"), [(outputs.resumable_count_job, "text_lines")])
+def test_counting_streams_read_small_files_together(spark, small_dir, tmp_path, monkeypatch, job, table):
+    read_table(spark, small_dir, table).repartition(4).write.parquet(f"{tmp_path}/{table}.parquet")
+    queries, run = [], streams.run_to_end
+    monkeypatch.setattr(streams, "run_to_end", lambda query: queries.append(run(query)))
+    got = job(spark, str(tmp_path))
+    assert [_batches(q) for q in queries] == [1, 0]
+    assert_same_rows(got, job(spark, small_dir).toPandas())
+
+
 def test_upsert_skips_replayed_batch(spark):
     path = work_dir(spark, "upsert-test")
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
