@@ -158,6 +158,6 @@ def monitor_count_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "monitor_count_upsert")
     table, checkpoint = f"{base}/table", f"{base}/_checkpoint"
     for _ in range(2):
-        passes = streams.stream_table(spark, folder, "passes", max_files_per_trigger=1)
+        passes = streams.stream_table(spark, folder, "passes", max_bytes_per_trigger=streams.BATCH_BYTES)
         streams.run_to_end(streams.gate_count_upsert(passes, table, checkpoint))
     return tables.read_latest(spark, table, "monitor_id string, count long")

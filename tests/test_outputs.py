@@ -147,7 +147,9 @@ def test_watched_folder_reads_small_files_together(spark, tmp_path):
         assert sorted(r.value for r in spark.read.parquet(out).collect()) == want
 
 
-@pytest.mark.parametrize(("job", "table"), [(outputs.resumable_count_job, "text_lines")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(outputs.resumable_count_job, "text_lines"), (outputs.monitor_count_upsert_job, "passes")]
+)
 def test_counting_streams_read_small_files_together(spark, small_dir, tmp_path, monkeypatch, job, table):
     read_table(spark, small_dir, table).repartition(4).write.parquet(f"{tmp_path}/{table}.parquet")
     queries, run = [], streams.run_to_end
